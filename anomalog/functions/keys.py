@@ -34,11 +34,16 @@ def shuffle_key(seed: int, epoch: Column, key: Column) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), epoch.cast("bigint"), key.cast("bigint"))
 
 
-def stable_row_id(*parts: Column) -> Column:
-    """A 64-bit id that depends only on the given columns' values.
-
-    Two 64-bit hashes under different seeds are combined so that collisions
-    stay negligible at very large row counts; callers pass a unique key such
-    as ``(file_name, line_no)``.
+def stable_row_id(file_name: Column, line_no: Column) -> Column:
+    """A 64-bit id for the line ``line_no`` of file ``file_name``.
+
+    The file's 64-bit hash plus the line number, wrapped to a signed 64-bit
+    value: lines of one file always get distinct ids, and two files can only
+    clash when their hashes fall within a file's length of each other. It
+    depends on nothing but the pair, so reruns, file order and partitioning
+    do not change it.
     """
-    return F.xxhash64(*parts) ^ F.shiftleft(F.hash(*parts).cast("bigint"), 32)
+    total = F.xxhash64(file_name).cast("decimal(21,0)") + line_no.cast("decimal(21,0)")
+    two_to_64 = F.expr("CAST('18446744073709551616' AS DECIMAL(21,0))")
+    wrapped = F.when(total > F.lit(2**63 - 1), total - two_to_64).otherwise(total)
+    return wrapped.cast("bigint")

@@ -135,13 +135,16 @@ def layer_report(registry: DataFrame, weights: DataFrame) -> DataFrame:
         & (F.col("max_b_idx") < n_out)
     )
     widths = registry.select("model_id", "input_dim", "hidden_dim", "bottleneck_dim")
+    def dims(o: str, i: str) -> F.Column:
+        return F.struct(F.col(o).alias("o"), F.col(i).alias("i"))
+
     expected = (
-        F.when(F.col("layer") == 0, F.struct(F.col("hidden_dim"), F.col("input_dim")))
-        .when(F.col("layer") == 1, F.struct(F.col("bottleneck_dim"), F.col("hidden_dim")))
-        .when(F.col("layer") == 2, F.struct(F.col("hidden_dim"), F.col("bottleneck_dim")))
-        .when(F.col("layer") == 3, F.struct(F.col("input_dim"), F.col("hidden_dim")))
+        F.when(F.col("layer") == 0, dims("hidden_dim", "input_dim"))
+        .when(F.col("layer") == 1, dims("bottleneck_dim", "hidden_dim"))
+        .when(F.col("layer") == 2, dims("hidden_dim", "bottleneck_dim"))
+        .when(F.col("layer") == 3, dims("input_dim", "hidden_dim"))
     )
-    found = F.struct(n_out.alias("hidden_dim"), n_in.alias("input_dim"))
+    found = F.struct(n_out.alias("o"), n_in.alias("i"))
     return (
         per_layer.join(widths, "model_id", "left")
         .select(
