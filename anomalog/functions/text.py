@@ -33,10 +33,11 @@ USER_TOKEN = "[USER]"
 NULL_MESSAGE_TEXT = "None"
 
 # The characters Python's str.isspace() accepts, which float() strips.
-PY_SPACE = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+PY_SPACE_CHARS = (
+    "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
+    "\\u2028\\u2029\\u202F\\u205F\\u3000"
 )
+PY_SPACE = "[" + PY_SPACE_CHARS + "]"
 _DIGITPART = r"\p{Nd}(?:_?\p{Nd})*"
 _NUMBER = r"(?:(?:" + _DIGITPART + r")?\." + _DIGITPART + r"|" + _DIGITPART + r"\.?)"
 _EXPONENT = r"(?:[eE][+-]?" + _DIGITPART + r")"
