@@ -238,3 +238,25 @@ def calibrate_and_flag_holdout_job(spark: SparkSession, root: str, p: float = 0.
     threshold, _ = exact_percentile(train, "recon_error", p)
     held_out = rows.where((F.col("bucket") >= 70) & flag(F.col("recon_error"), threshold))
     return held_out.select("log_id", *LOG_COLUMNS, "time_val", "recon_error", F.lit(threshold).alias("threshold"))
+
+
+def anomaly_csv_roundtrip_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Flagged log rows written as headered CSV (overwrite) and read back as declared.
+
+    Without ``output_dir`` a fresh folder under the session's checkpoint
+    folder is used.
+    """
+    import uuid
+
+    from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+    from anomalog.session import checkpoint_dir
+    from anomalog.sources.csv_io import read_csv, write_csv
+    from anomalog.sources.logs import LOG_FIELDS
+
+    if output_dir is None:
+        output_dir = f"{checkpoint_dir(spark).rstrip('/')}/anomalog-csv-{uuid.uuid4().hex[:12]}"
+    rows = threshold_filter_rows_job(spark, root)
+    write_csv(rows, output_dir, mode="overwrite")
+    schema = StructType([StructField("log_id", LongType())] + list(LOG_FIELDS.fields) + [StructField("recon_error", DoubleType())])
+    return read_csv(spark, output_dir, schema)

@@ -79,15 +79,22 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """Per file: the header's field count and the position of each log column."""
-    names = F.split(clean_line(F.col("line"), F.col("line_no")), ",", -1)
-    header = lines.where(F.col("line_no") == 0).select("file_name", names.alias("names"))
-    cols = [F.size("names").alias("n_fields")] + [
-        F.array_position(F.col("names"), name).cast("int").alias(f"pos_{col}")
+def layout_columns(header_line: F.Column) -> list[F.Column]:
+    """``n_fields`` and ``pos_<column>`` (1-based, 0 when absent) from a raw header line."""
+    names = F.split(clean_line(header_line, F.lit(0)), ",", -1)
+    return [F.size(names).alias("n_fields")] + [
+        F.array_position(names, name).cast("int").alias(f"pos_{col}")
         for name, col in CSV_HEADER_TO_COLUMN.items()
     ]
-    return header.select("file_name", *cols)
+
+
+LAYOUT_COLUMNS = ["n_fields"] + [f"pos_{c}" for c in CSV_HEADER_TO_COLUMN.values()]
+
+
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Per file: the header's field count and the position of each log column."""
+    header = lines.where(F.col("line_no") == 0)
+    return header.select("file_name", *layout_columns(F.col("line")))
 
 
 def _split_fields(text: F.Column) -> tuple[F.Column, F.Column]:
@@ -130,13 +137,17 @@ def parse_upload_lines(lines: DataFrame, layouts: DataFrame | None = None,
     ``layouts`` defaults to ``file_layouts(lines)``; it is one small row per
     file, broadcast when the caller has measured it (``broadcast_layouts``).
     """
-    if layouts is None:
-        layouts = file_layouts(lines)
+    carried = [c for c in LAYOUT_COLUMNS if c in lines.columns]
     data = lines.where(F.col("line_no") > 0).select(
-        "file_name", "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("text")
+        "file_name", "line_no", "line", *carried, clean_line(F.col("line"), F.col("line_no")).alias("text")
     ).where(F.col("text") != "")
-    right = F.broadcast(layouts) if broadcast_layouts else layouts
-    joined = data.join(right, "file_name", "inner")
+    if len(carried) == len(LAYOUT_COLUMNS):
+        joined = data  # each line already carries its file's layout
+    else:
+        if layouts is None:
+            layouts = file_layouts(lines)
+        right = F.broadcast(layouts) if broadcast_layouts else layouts
+        joined = data.join(right, "file_name", "inner")
     unclosed, raw_fields = _split_fields(F.col("text"))
     split = joined.select("*", unclosed.alias("unclosed"), raw_fields.alias("raw_fields")).drop("text")
     values = {
@@ -216,4 +227,9 @@ def lines_of_files(files: DataFrame, name_relative_to: str | None = None) -> Dat
         base = re.sub(r"^[a-zA-Z]+:", "", name_relative_to).strip("/")
         name = F.regexp_replace(name, "^.*?" + re.escape(base) + "/", "")
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))
+    header = F.substring_index(body, "\n", 1)
+    return files.select(
+        name.alias("file_name"),
+        *layout_columns(header),
+        F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"),
+    )
