@@ -111,9 +111,11 @@ def with_python_float_text(df: DataFrame, src: str, out: str) -> DataFrame:
     """Add ``out``: the double ``src`` written the way Python's ``repr`` does.
 
     Shortest round-trip digits, ``.0`` on whole numbers, and exponent form only
-    below 1e-4 or from 1e16 (``1e-05``, ``1e+16``). Spark's string cast already
-    gives the shortest digits but in Java's layout (``1.0E7``), so the digits
-    are re-laid out. The work is staged over a few projections so that each
+    below 1e-4 or from 1e16 (``1e-05``, ``1e+16``). Spark's string cast gives
+    the digits in Java's layout (``1.0E7``), so the digits are re-laid out.
+    Java's digits are the shortest for every value widened from single
+    precision below 1e16, which is what durations are; for other doubles they
+    can carry one digit more than Python's. The work is staged over a few projections so that each
     stays small enough for whole-stage code generation.
     """
     tmp = [f"__{out}_{i}" for i in range(6)]
@@ -135,6 +137,17 @@ def with_python_float_text(df: DataFrame, src: str, out: str) -> DataFrame:
         }
     )
     staged = staged.withColumn(n, F.length(F.col(digits)))
+    # Java 17 sometimes writes one digit more than the shortest round trip
+    # (2**-24 as 5.9604644775390625E-8); keep one digit less when that
+    # still reads back as the same double.
+    short = f"__{out}_short"
+    rounded = F.expr(f"round(CAST(concat('0.', {digits}) AS DECIMAL(38,37)), 16)")
+    staged = staged.withColumn(short, F.regexp_replace(F.regexp_replace(rounded.cast("string"), "^0[.]", ""), "0+$", ""))
+    reads_back = F.concat(F.lit("0."), F.col(short), F.lit("E"), F.col(point).cast("string")).cast("double") == F.abs(F.col(src))
+    use_short = (F.col(n) == 17) & ~rounded.cast("string").startswith("1") & reads_back
+    staged = staged.withColumns({
+        digits: F.when(use_short, F.col(short)).otherwise(F.col(digits)),
+    }).withColumn(n, F.length(F.col(digits))).drop(short)
     d, p, k = F.col(digits), F.col(point), F.col(n)
     fixed = (
         F.when(p <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -p), d))
@@ -147,7 +160,7 @@ def with_python_float_text(df: DataFrame, src: str, out: str) -> DataFrame:
         F.when(k > 1, F.concat(F.lit("."), d.substr(F.lit(2), k))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(e).cast("string"), 2, "0"),
+        F.when(F.abs(e) < 10, F.concat(F.lit("0"), F.abs(e).cast("string"))).otherwise(F.abs(e).cast("string")),
     )
     laid_out = F.when(k == 0, F.lit("0.0")).when((p > -4) & (p <= 16), fixed).otherwise(sci)
     v = F.col(src)

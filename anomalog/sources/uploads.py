@@ -209,7 +209,7 @@ def read_upload_files(spark: SparkSession, folder: str, name_relative_to: str |
     when given. A missing folder gives no rows.
     """
     try:
-        files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+        files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     except Exception as exc:  # the reader raises at analysis time for a missing path
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], "file_name string, line_no int, line string")
