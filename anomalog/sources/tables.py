@@ -20,6 +20,21 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data; the others are small and fixed in size.
+GROWING_TABLES = {LOG_TABLE, UPLOAD_LINES_TABLE, ANOMALY_HISTORY_TABLE, PROCESSED_FILES_TABLE}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one table; Spark prunes columns and pushes filters into the scan.
+
+    A growing table whose scan yields fewer splits than the cluster has task
+    slots (few large row groups) is spread round-robin so the work before the
+    first shuffle does not run in a handful of tasks. Large tables split into
+    many row groups are left as scanned.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if name in GROWING_TABLES:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
