@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, decontamination, line_dedup
+from anomalog.llm import bpe, decontamination, line_dedup, quality_rules, secrets
 from anomalog.sources.tables import table_path
 
 
@@ -45,3 +45,31 @@ def line_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the passage's place."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures and failed rules of every document, and whether the current policy keeps it."""
+    ledger = quality_rules.rule_ledger(_table(spark, tables_dir, "documents"))
+    base_failed = quality_rules.fails("base")
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"), (~quality_rules.fails("v1")).alias("kept"), "failed_rules",
+    )
+
+
+def _span_text(spans: Column) -> Column:
+    """Spans as comma-joined ``kind:start:end``."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, and all spans."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secrets.KNOWN_FORMS),
+        F.sha2(_span_text(known), 256).alias("base_sha256"),
+        _span_text(F.col("spans")).alias("spans"),
+    )
