@@ -11,10 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, decontamination, line_dedup, quality_rules, secrets
+from anomalog.llm import bpe, decontamination, line_dedup, near_dedup, quality_rules, secrets, toxicity, url_filter
 from anomalog.sources.tables import table_path
 
 
+# Rules for the sites of the pages table.
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -73,3 +83,23 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(_span_text(known), 256).alias("base_sha256"),
         _span_text(F.col("spans")).alias("spans"),
     )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's address."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model fitted on four fifths of the labelled ones."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and whether it is the one to keep."""
+    found = near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
