@@ -115,13 +115,46 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return _per_text(docs, lambda members: (members.view(np.int64),), {"members": ("array<long>", pa.list_(pa.int64()))})
 
 
+def _similar(a: Column, b: Column) -> Column:
+    """Whether two full shingle sets are similar enough."""
+    both = F.size(F.array_intersect(a, b))
+    return 100 * both >= SIMILAR_PERCENT * (F.size(a) + F.size(b) - both)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of pairs (a, b), those whose full shingle sets are similar enough."""
-    sides = [sets.select(F.col("doc_id").alias(side), F.col("members").alias(f"_{side}")) for side in ("a", "b")]
-    both = F.size(F.array_intersect("_a", "_b"))
-    similar = 100 * both >= SIMILAR_PERCENT * (F.size("_a") + F.size("_b") - both)
-    right = sides[1]
-    return pairs.join(sides[0], "a").join(right, (pairs["b"] == right["b"]) & similar).select("a", pairs["b"])
+    left, right = (sets.select(F.col("doc_id").alias(side), F.col("members").alias(f"_{side}")) for side in ("a", "b"))
+    confirmed = (pairs["b"] == right["b"]) & _similar(F.col("_a"), F.col("_b"))
+    return pairs.join(left, "a").join(right, confirmed).select("a", pairs["b"])
+
+
+def links_between_groups(members: DataFrame, grouped: DataFrame, sketched: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between documents of different components that share a bucket.
+
+    Only buckets that hold several components are searched, and of buckets
+    with the same members only one. The join returns confirmed links alone,
+    however many members a bucket has.
+    """
+    met = members.select("doc_id").distinct()
+    facts = sketched.join(met, "doc_id", "left_semi").join(grouped, "doc_id", "left")
+    facts = facts.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", "bits")
+    placed = members.select("band", "doc_id").join(facts, "doc_id")
+    buckets = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.hash("doc_id")).alias("xor"),
+    )
+    searched = buckets.where("low < high").groupBy("n", "sum", "xor").agg(F.min("band").alias("band")).select("band")
+    placed = written(placed.join(searched, "band", "left_semi"), "split-buckets").join(sets, "doc_id")
+    names = ("doc_id", "component", "n_shingles", "bits", "members")
+    a, b = (placed.select("band", *(F.col(name).alias(f"{side}_{name}") for name in names)) for side in "ab")
+    found = (
+        (a["band"] == b["band"])
+        & (F.col("a_component") < F.col("b_component"))
+        & (100 * F.least("a_n_shingles", "b_n_shingles") >= SIMILAR_PERCENT * F.greatest("a_n_shingles", "b_n_shingles"))
+        & (_different_bits(F.col("a_bits"), F.col("b_bits")) <= most_different_bits())
+        & _similar(F.col("a_members"), F.col("b_members"))
+    )
+    return a.join(b, found).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -166,20 +199,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = written(similar_pairs(stars, sets), "hub-links")
     grouped = components(links)
 
-    facts = firsts.join(met, "doc_id", "left_semi").join(grouped, "doc_id", "left")
-    facts = facts.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", "bits")
-    placed = members.select("band", "doc_id").join(facts, "doc_id")
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    placed = written(placed.join(split, "band", "left_semi"), "split-buckets")
-    a, b = (placed.select("band", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "component", "n_shingles", "bits"))) for side in "ab")
-    likely = (
-        (F.col("a_component") < F.col("b_component"))
-        & (100 * F.least("a_n_shingles", "b_n_shingles") >= SIMILAR_PERCENT * F.greatest("a_n_shingles", "b_n_shingles"))
-        & (_different_bits(F.col("a_bits"), F.col("b_bits")) <= most_different_bits())
-    )
-    left = a.join(b, (a["band"] == b["band"]) & likely).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
-    late = similar_pairs(left.join(stars, ["a", "b"], "left_anti"), sets)
-    grouped = components(links.unionAll(late))
+    grouped = components(links.unionAll(links_between_groups(members, grouped, firsts, sets)))
 
     of_class = classes.join(grouped.select(F.col("doc_id").alias("class"), "component"), "class", "left")
     of_class = of_class.select("doc_id", F.coalesce("component", "class").alias("component"))

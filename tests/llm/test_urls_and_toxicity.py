@@ -70,7 +70,7 @@ def test_toxicity_of_odd_rows(spark):
     # Invented texts: "grumbler" and "blockhead" stand for toxic wording.
     names = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(60)]
     plain = [f"the weather in {n}town was mild and {n}people walked along" for n in names]
-    rude = [f"what {n}ish grumbler and {n}ous blockhead that {n}ful grumbler was" for n in names]
+    rude = [f"what {n}ish grumbler and {n}ous blockhead" for n in names]
     texts = [*plain, *rude, None, "", "!!! ???", "You BLOCKHEAD, you", "mild weather " * 5000, "mild weather " * 5000 + "grumbler"]
     docs = spark.createDataFrame([(i, t, 5.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
     labels = spark.createDataFrame([*((i, int(i >= 60)) for i in range(120)), (None, 1), (3, None)], "doc_id long, toxic int")
