@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, decontamination, line_dedup, near_dedup, quality_rules, secrets, toxicity, url_filter
+from anomalog.llm import bpe, decontamination, html_text, line_dedup, near_dedup, quality_rules, secrets, toxicity, url_filter
 from anomalog.sources.tables import table_path
 
 
@@ -103,3 +103,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and whether it is the one to keep."""
     found = near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
