@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, decontamination, html_text, line_dedup, near_dedup, quality_rules, secrets, toxicity, url_filter
+from anomalog.llm import bpe, decontamination, html_text, line_dedup, near_dedup, pii, quality_rules, secrets, toxicity, url_filter
 from anomalog.sources.tables import table_path
 
 
@@ -90,13 +90,21 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), SITE_RULES)
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, on which no model is fitted."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The model fitted on four fifths of the labelled documents."""
+    labels = _table(spark, tables_dir, "labels").where(~_held_out())
+    return toxicity.fit(_table(spark, tables_dir, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model fitted on four fifths of the labelled ones."""
-    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    model = toxicity.fit(docs, labels.where(~held_out))
-    scored = toxicity.score(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = toxicity.score(_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +116,17 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return html_text.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the fixed patterns, and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit(docs))
+    known = F.filter("spans", lambda s: ~s["added"])
+    count = lambda kind: F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(_span_text(known), 256).alias("base_sha256"),
+        _span_text(F.col("spans")).alias("spans"),
+    )
