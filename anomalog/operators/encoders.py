@@ -27,9 +27,10 @@ HASHED_DIM = 64
 TOKEN_PATTERN = WORD_CHAR + "+|[^\\p{L}\\p{N}_" + PY_SPACE_CHARS + "]"
 
 
-def hashed_tokens(text: Column, max_tokens: int = MAX_TOKENS) -> Column:
-    """The first ``max_tokens`` tokens of the lower-cased text."""
-    return F.slice(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), 1, max_tokens)
+def hashed_tokens(text: Column, max_tokens: int | None = MAX_TOKENS) -> Column:
+    """The first ``max_tokens`` tokens of the lower-cased text, or all of them."""
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    return tokens if max_tokens is None else F.slice(tokens, 1, max_tokens)
 
 
 def token_slots(tokens: Column, dim: int = HASHED_DIM) -> Column:
@@ -93,7 +94,7 @@ def mean_pool(states: Column, mask: Column | None = None, dim: int | None = None
 
 
 def embed_hashed(df: DataFrame, text_col: str, out: str = "vec", dim: int = HASHED_DIM,
-                 max_tokens: int = MAX_TOKENS) -> DataFrame:
+                 max_tokens: int | None = MAX_TOKENS) -> DataFrame:
     """Add ``n_tokens`` and the hashed embedding of ``text_col``."""
     with_tokens = df.withColumn("__tokens", hashed_tokens(F.col(text_col), max_tokens))
     return with_tokens.withColumns(

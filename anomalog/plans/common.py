@@ -53,9 +53,9 @@ class ScoringContext:
     def active_id(self) -> int:
         return active_model_id(self.registry)
 
-    @property
+    @cached_property
     def active(self) -> SavedModel:
-        return self.models[self.active_id]
+        return load_models(self.registry, self.weights, [self.active_id])[self.active_id]
 
     @property
     def threshold(self) -> float:
@@ -77,7 +77,7 @@ class ScoringContext:
     @cached_property
     def lookup_fits_broadcast(self) -> bool:
         """Whether scored texts of every model measure small enough to broadcast."""
-        return fits_broadcast(self.vectors, len(self.models))
+        return fits_broadcast(self.vectors, self.registry.count())
 
     def small(self, df: DataFrame) -> DataFrame:
         """``df`` (derived from the scored texts) hinted for broadcast when measured small."""

@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -24,14 +23,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from anomalog.operators.autoencoder import Layers, layer_widths, parameter_count
+from anomalog.operators.autoencoder import Layers, layer_widths
 from anomalog.sources.tables import MODEL_REGISTRY_TABLE, MODEL_WEIGHTS_TABLE, read_table
 
 # A threshold is kept as decimal text; anything else reads as missing.
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 ACTIVE_STATUS = "active"
-# Upper bound on parameters pulled to the driver and shipped to executors.
-MAX_MODEL_PARAMETERS = 50_000_000
 
 REGISTRY_SCHEMA = StructType(
     [
@@ -160,12 +157,10 @@ def layer_report(registry: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def load_models(registry: DataFrame, weights: DataFrame, model_ids: list[int] | None = None,
-                max_parameters: int = MAX_MODEL_PARAMETERS) -> dict[int, SavedModel]:
+def load_models(registry: DataFrame, weights: DataFrame, model_ids: list[int] | None = None) -> dict[int, SavedModel]:
     """Restore models as NumPy layers (all registered ones by default).
 
-    The registry states each model's widths, which bound how many weight rows
-    exist; that bound is checked before any weight reaches the driver.
+    Give ``model_ids`` to bring only those models' weights to the driver.
     """
     reg = registry
     if model_ids is not None:
@@ -176,9 +171,6 @@ def load_models(registry: DataFrame, weights: DataFrame, model_ids: list[int] |
     ).collect()
     if not reg_rows:
         return {}
-    total = sum(parameter_count(r.input_dim, r.hidden_dim, r.bottleneck_dim) for r in reg_rows)
-    if total > max_parameters:
-        raise ValueError(f"models hold {total} parameters, above the limit of {max_parameters}")
     ids = [int(r.model_id) for r in reg_rows]
     table = (
         weights.where(F.col("model_id").isin(ids))
@@ -227,22 +219,11 @@ def model_id_with_status(registry: DataFrame, status: str) -> int:
 
 def weights_frame(spark: SparkSession, model_id: int, layers: Layers) -> DataFrame:
     """The weight-table rows of one model."""
-    import pandas as pd
-
-    parts = []
+    rows = []
     for layer, (w, b) in enumerate(layers):
-        out_idx, in_idx = np.indices(w.shape)
-        parts.append(pd.DataFrame({
-            "model_id": model_id, "layer": layer, "param": "weight",
-            "out_idx": out_idx.ravel().astype("int32"), "in_idx": pd.array(in_idx.ravel(), dtype="Int32"),
-            "value": w.ravel().astype(float),
-        }))
-        parts.append(pd.DataFrame({
-            "model_id": model_id, "layer": layer, "param": "bias",
-            "out_idx": np.arange(b.shape[0], dtype="int32"), "in_idx": pd.array([None] * b.shape[0], dtype="Int32"),
-            "value": b.astype(float),
-        }))
-    return spark.createDataFrame(pd.concat(parts, ignore_index=True), schema=WEIGHTS_SCHEMA)
+        rows += [(int(model_id), layer, "weight", out, i, float(v)) for out, row in enumerate(w) for i, v in enumerate(row)]
+        rows += [(int(model_id), layer, "bias", out, None, float(v)) for out, v in enumerate(b)]
+    return spark.createDataFrame(rows, schema=WEIGHTS_SCHEMA)
 
 
 def save_model(spark: SparkSession, path: str, model_id: int, layers: Layers, threshold: float,
@@ -275,14 +256,3 @@ def load_saved_model(spark: SparkSession, path: str) -> SavedModel:
     if len(models) != 1:
         raise ValueError(f"expected one model under {path}, found {len(models)}")
     return next(iter(models.values()))
-
-
-THRESHOLD_REPORT_SCHEMA = StructType(
-    [
-        StructField("model_id", LongType()),
-        StructField("status", StringType()),
-        StructField("text_mode", StringType()),
-        StructField("threshold", DoubleType()),
-        StructField("is_active", BooleanType()),
-    ]
-)

@@ -11,10 +11,6 @@ if TESTS not in sys.path:
     sys.path.insert(0, TESTS)
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from anomalog.session import build_session

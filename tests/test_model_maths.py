@@ -138,3 +138,22 @@ def test_model_save_and_load(spark, tmp_path):
     assert all(np.array_equal(a[0], b[0]) and np.array_equal(a[1], b[1]) for a, b in zip(model.layers, layers))
     x = np.random.default_rng(1).normal(size=(3, 64))
     assert np.array_equal(forward(model.layers, x), forward(layers, x))
+
+
+def test_exact_percentile_between_distant_clusters(spark):
+    values = [*np.linspace(0, 1, 20), *np.linspace(1e6, 1e6 + 1, 20)]
+    df = spark.createDataFrame([(float(v),) for v in values], "e double")
+    for p in (0.0, 0.5, 0.9, 1.0):
+        assert exact_percentile(df, "e", p, max_collected=10)[0] == pytest.approx(np.percentile(values, 100 * p))
+
+
+def test_weight_rows_without_arrow_conversion(spark):
+    from anomalog.operators.autoencoder import init_layers
+    from anomalog.sources.models import weights_frame
+
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        rows = weights_frame(spark, 3, init_layers(4, 3, 2, 1)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    assert len(rows) == 2 * (4 * 3 + 3 * 2) + 3 + 2 + 3 + 4 and {r.in_idx is None for r in rows if r.param == "bias"} == {True}

@@ -1,7 +1,7 @@
 """CSV round trips, crash copies in past output, and the upload stream."""
 
 import datetime
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 

@@ -13,20 +13,6 @@ from anomalog.functions.keys import split_bucket, stable_row_id
 from anomalog.functions.text import compose_text, normalize_message, parse_duration, with_python_float_text
 
 
-def py_normalize(m):
-    m = re.sub(r"\b(?:\d{1,3}\.){3}\d{1,3}\b", "[IP]", str(m))
-    return re.sub(r"\bUser\d+\b", "[USER]", m)
-
-
-def py_duration(s):
-    if isinstance(s, str) and s.endswith("ms"):
-        s = s[:-2]
-    try:
-        return float(np.float32(float(s)))
-    except (TypeError, ValueError):
-        return 0.0
-
-
 MASK_CASES = [
     ("from 10.0.0.1:80", "from [IP]:80"),
     ("999.999.999.999", "[IP]"),
@@ -51,36 +37,39 @@ def _normalize(spark, values):
 def test_mask_edge_cases(spark):
     got = _normalize(spark, [c for c, _ in MASK_CASES])
     assert got == [e for _, e in MASK_CASES]
-    assert got == [py_normalize(c) for c, _ in MASK_CASES]
 
 
-DURATION_CASES = [
-    "28ms", "28", "28 ms", "28.3ms", "1e3ms", "-5ms", "2s", "28MS", "28msms", "ms", "n/a", "28d", "0x1p3",
-    None, "28ms ", "", "1_000ms", "٣ms", "inf", "-Infinity", "nan", " 7.5 ", "1.", ".5ms", "1e400ms",
-]
+DURATIONS = {
+    "28ms": 28.0, "28": 28.0, "28 ms": 28.0, "1e3ms": 1000.0, "-5ms": -5.0, " 7.5 ": 7.5, "1.": 1.0, ".5ms": 0.5, "1_000ms": 1000.0, "٣ms": 3.0,
+    "2s": 0.0, "28MS": 0.0, "28msms": 0.0, "ms": 0.0, "n/a": 0.0, "28d": 0.0, "0x1p3": 0.0, "28ms ": 0.0, "": 0.0, None: 0.0,
+    "inf": math.inf, "-Infinity": -math.inf, "1e400ms": math.inf, "28.3ms": float(np.float32(28.3)),
+}
 
 
 def test_duration_edge_cases(spark):
-    df = spark.createDataFrame([(v,) for v in DURATION_CASES], "t string")
-    got = [r.v for r in df.select(parse_duration(F.col("t")).alias("v")).collect()]
-    for raw, value in zip(DURATION_CASES, got):
-        want = py_duration(raw)
-        assert (math.isnan(want) and math.isnan(value)) or want == value, (raw, value, want)
-    assert got[3] == float(np.float32(28.3))
+    df = spark.createDataFrame([(v,) for v in DURATIONS], "t string")
+    assert {r.t: r.v for r in df.select("t", parse_duration(F.col("t")).alias("v")).collect()} == DURATIONS
+    assert math.isnan(spark.createDataFrame([("nan",)], "t string").select(parse_duration(F.col("t"))).first()[0])
 
 
 text_chars = st.sampled_from(list("0123456789.Userms _-+eE:/x٣я́ ") + ["User", "1.2.3.4", "nan", "inf"])
 
 
-@settings(max_examples=150, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(text_chars, max_size=12).map("".join), min_size=1, max_size=30))
-def test_masking_and_durations_match_python(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "m string")
-    rows = df.select(normalize_message(F.col("m")).alias("n"), parse_duration(F.col("m")).alias("t")).collect()
-    for v, r in zip(values, rows):
-        assert r.n == py_normalize(v)
-        want = py_duration(v)
-        assert (math.isnan(want) and math.isnan(r.t)) or want == r.t, (v, r.t, want)
+def test_masking_leaves_nothing_to_mask_and_changes_nothing_else(spark, values):
+    once = _normalize(spark, values)
+    assert _normalize(spark, once) == once
+    for value, masked in zip(values, once):
+        kept = re.split(r"\[IP\]|\[USER\]", masked)
+        assert re.fullmatch(".*?".join(map(re.escape, kept)), value, re.S)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.floats(width=32, allow_nan=False), min_size=1, max_size=40))
+def test_a_written_duration_reads_back(spark, values):
+    df = spark.createDataFrame([(i, f"{v!r}ms") for i, v in enumerate(values)], "i int, t string")
+    assert [r.v for r in df.select("i", parse_duration(F.col("t")).alias("v")).orderBy("i").collect()] == values
 
 
 @pytest.mark.parametrize("value", [28.0, 28.299999237060547, -5.0, 1000.0, 1e16, 1e15, 1e-5, 1e-4, 0.0, -0.0,

@@ -2,7 +2,7 @@
 
 import datetime
 
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import functions as F
 
 from anomalog.plans.upload_jobs import UploadBatch, duplicate_upload_files_job, upload_lines
