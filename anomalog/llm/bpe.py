@@ -19,8 +19,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from anomalog.llm.storage import prepare_workers
 from anomalog.llm.words import slices
-from anomalog.session import ship_package
 
 # The split rule of the byte-level vocabulary: words, contractions, numbers and
 # other symbols (each with a leading space) and white space.
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 # Pieces whose ids a worker remembers. This bounds memory only: a piece that
 # was forgotten is encoded again.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 150_000
 
 # Pieces up to this many bytes are merged side by side, so many at a time.
 SHORT_PIECE = 64
@@ -249,7 +249,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     Works on columns doc_id and text and ignores all others. A null text counts
     as empty and gives no ids. Repeated rows give repeated results.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +264,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Texts of packed ids: doc_id, ids, text. Null ids count as none and give an empty text."""
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     vocabulary = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anomalog.llm.storage import prepare_workers
 from anomalog.llm.words import hashed_texts, mixed
-from anomalog.session import ship_package
 
 # Word positions that each mask compares; gaps are ignored positions.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 8))
@@ -108,7 +108,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     give repeated rows. Other columns of either table are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     doc_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {doc_type}, item_id {item_type}, first_word int, end_word int, score int"
     found = spark.createDataFrame([], schema)

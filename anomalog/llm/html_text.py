@@ -15,7 +15,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from anomalog.session import ship_package
+from anomalog.llm.storage import prepare_workers
+
 
 # Elements that end the block of text before them.
 BLOCKS = frozenset(
@@ -172,7 +173,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     space, and blocks stand on lines of their own. Null, empty and textless
     pages give an empty text. Other columns are ignored.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anomalog.llm.storage import written
+from anomalog.llm.storage import prepare_workers, written
 from anomalog.llm.words import SPACES, ascii_lower
-from anomalog.session import ship_package
 
 # Batches a whole table is taken in, and runs of a level that are merged.
 BATCHES = 4
@@ -88,7 +87,7 @@ def drop_repeated_lines(
     and gives an empty text. Rows that share a doc_id count as one document;
     rows without doc_id are left as they are.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = docs.where(F.col("doc_id").isNotNull())
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
     lines = written(keyed_lines(known, min_chars).withColumn("batch", batch), "lines", partition_by="batch")

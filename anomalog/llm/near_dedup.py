@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anomalog.llm.storage import written
+from anomalog.llm.storage import prepare_workers, written
 from anomalog.llm.words import hashed_texts, mixed, shingles
-from anomalog.session import ship_package
 
 # Registers are the same with probability 0.75 at the least wanted similarity,
 # so a pair misses all bands once in over 100,000 times.
@@ -81,7 +80,7 @@ def most_different_bits(similar: float = SIMILAR_PERCENT / 100, deviations: floa
 
 def _per_text(docs: DataFrame, make, columns: dict[str, tuple[str, pa.DataType]]) -> DataFrame:
     """doc_id and what ``make`` returns for each text's sorted set of shingle hashes."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anomalog.session import ship_package
+from anomalog.llm.storage import prepare_workers
+
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -219,7 +220,7 @@ def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
     are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sent = spark.sparkContext.broadcast(field)
     names = {"start": pa.int32(), "kind": pa.string(), "end": pa.int32(), "added": pa.bool_()}
 

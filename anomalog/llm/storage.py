@@ -7,7 +7,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anomalog.session import checkpoint_dir
+from anomalog.session import checkpoint_dir, ship_package
+
+# Rows that Spark hands to a Python worker at a time. Texts can be long, so
+# this is less than Spark's default; it bounds the memory of both sides.
+ROWS_PER_BATCH = 1_000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on executors and keep batches of texts small."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(setting, "0"))
+    if not 0 < current <= ROWS_PER_BATCH:
+        spark.conf.set(setting, str(ROWS_PER_BATCH))
 
 
 def shared_folder(spark: SparkSession) -> str:

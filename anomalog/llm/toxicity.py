@@ -21,9 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anomalog.llm.storage import written
+from anomalog.llm.storage import prepare_workers, written
 from anomalog.llm.words import ascii_lower
-from anomalog.session import ship_package
 
 # Labelled documents that the dictionaries and thresholds are fitted on, taken
 # in the order of their id's hash.
@@ -93,7 +92,7 @@ def spelled(text: str) -> list[bytes]:
 
 def weighted_hits(docs: DataFrame, dictionaries: tuple[bytes, bytes, bytes]) -> DataFrame:
     """doc_id and hits, 0 to MOST_HITS, of every text."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_ordinary, by_strong, by_weak = (_compressor(d).compress for d in dictionaries)

@@ -21,8 +21,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anomalog.llm.storage import prepare_workers
 from anomalog.llm.words import ascii_lower
-from anomalog.session import ship_package
 
 VERDICTS = ("allow", "block")
 
@@ -109,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     the one with the longer host. Other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = tempfile.mkdtemp(prefix="anomalog-rules-")
     name = os.path.basename(folder) + ".bin"
     write_rules(rules, os.path.join(folder, name))
