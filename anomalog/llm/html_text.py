@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 
 from anomalog.llm.storage import prepare_workers
 
-
 # Elements that end the block of text before them.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "

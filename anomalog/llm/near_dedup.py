@@ -143,14 +143,18 @@ def links_between_groups(members: DataFrame, grouped: DataFrame, sketched: DataF
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.hash("doc_id")).alias("xor"),
     )
     searched = buckets.where("low < high").groupBy("n", "sum", "xor").agg(F.min("band").alias("band")).select("band")
-    placed = written(placed.join(searched, "band", "left_semi"), "split-buckets").join(sets, "doc_id")
-    names = ("doc_id", "component", "n_shingles", "bits", "members")
+    placed = written(placed.join(searched, "band", "left_semi"), "split-buckets")
+    # Two documents may share many buckets; the first one compares them.
+    own = placed.groupBy("doc_id").agg(F.array_sort(F.collect_set("band")).alias("buckets"))
+    placed = placed.join(own, "doc_id").join(sets, "doc_id")
+    names = ("doc_id", "component", "n_shingles", "bits", "buckets", "members")
     a, b = (placed.select("band", *(F.col(name).alias(f"{side}_{name}") for name in names)) for side in "ab")
     found = (
         (a["band"] == b["band"])
         & (F.col("a_component") < F.col("b_component"))
         & (100 * F.least("a_n_shingles", "b_n_shingles") >= SIMILAR_PERCENT * F.greatest("a_n_shingles", "b_n_shingles"))
         & (_different_bits(F.col("a_bits"), F.col("b_bits")) <= most_different_bits())
+        & (F.get(F.array_intersect("a_buckets", "b_buckets"), F.lit(0)) == a["band"])
         & _similar(F.col("a_members"), F.col("b_members"))
     )
     return a.join(b, found).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from anomalog.llm.storage import prepare_workers
 
-
 KINDS = ("email", "ip", "card", "phone")
 
 # Documents with digits or @ that the field is fitted on, in the order of their
