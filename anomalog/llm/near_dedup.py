@@ -131,33 +131,39 @@ def links_between_groups(members: DataFrame, grouped: DataFrame, sketched: DataF
     """Links (a, b) between documents of different components that share a bucket.
 
     Only buckets that hold several components are searched, and of buckets
-    with the same members only one. The join returns confirmed links alone,
-    however many members a bucket has.
+    with the same members only one. Members of a bucket's largest component
+    are compared with the other members, never with each other, so a crowd of
+    copies costs one comparison for each stray document. The join returns
+    confirmed links alone, however many members a bucket has.
     """
     met = members.select("doc_id").distinct()
     facts = sketched.join(met, "doc_id", "left_semi").join(grouped, "doc_id", "left")
     facts = facts.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", "bits")
     placed = members.select("band", "doc_id").join(facts, "doc_id")
-    buckets = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.hash("doc_id")).alias("xor"),
+    parts = placed.groupBy("band", "component").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.hash("doc_id")).alias("xor")
     )
-    searched = buckets.where("low < high").groupBy("n", "sum", "xor").agg(F.min("band").alias("band")).select("band")
-    placed = written(placed.join(searched, "band", "left_semi"), "split-buckets")
+    buckets = parts.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"),
+        F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.bit_xor("xor").alias("xor"),
+    )
+    searched = buckets.where("components > 1").groupBy("n", "sum", "xor").agg(F.min(F.struct("band", "largest")).alias("first")).select("first.*")
+    placed = written(placed.join(searched, "band").withColumn("in_largest", F.expr("component = largest")).drop("largest"), "split-buckets")
     # Two documents may share many buckets; the first one compares them.
     own = placed.groupBy("doc_id").agg(F.array_sort(F.collect_set("band")).alias("buckets"))
     placed = placed.join(own, "doc_id").join(sets, "doc_id")
-    names = ("doc_id", "component", "n_shingles", "bits", "buckets", "members")
+    names = ("doc_id", "component", "in_largest", "n_shingles", "bits", "buckets", "members")
     a, b = (placed.select("band", *(F.col(name).alias(f"{side}_{name}") for name in names)) for side in "ab")
     found = (
         (a["band"] == b["band"])
-        & (F.col("a_component") < F.col("b_component"))
+        & (F.col("a_component") != F.col("b_component"))
+        & (F.col("b_in_largest") | (F.col("a_component") < F.col("b_component")))
         & (100 * F.least("a_n_shingles", "b_n_shingles") >= SIMILAR_PERCENT * F.greatest("a_n_shingles", "b_n_shingles"))
         & (_different_bits(F.col("a_bits"), F.col("b_bits")) <= most_different_bits())
         & (F.get(F.array_intersect("a_buckets", "b_buckets"), F.lit(0)) == a["band"])
         & _similar(F.col("a_members"), F.col("b_members"))
     )
-    return a.join(b, found).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
+    return a.where("not a_in_largest").join(b, found).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
