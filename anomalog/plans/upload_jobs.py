@@ -8,6 +8,7 @@ one small row per file, joined back by file name.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +19,9 @@ from anomalog.functions.keys import stable_row_id
 from anomalog.functions.text import normalize_message
 from anomalog.operators.scoring import flag
 from anomalog.plans.common import ScoringContext
+from anomalog.session import checkpoint_dir
 from anomalog.sources.logs import LOG_COLUMNS
+from anomalog.sources.scoring_log import ANOMALY_COLUMNS, ScoringLog
 from anomalog.sources.tables import (
     ANOMALY_HISTORY_TABLE,
     PROCESSED_FILES_TABLE,
@@ -160,63 +163,87 @@ def score_uploads(ctx: ScoringContext, valid: DataFrame) -> DataFrame:
     return scored.withColumn("is_anomaly", flag(F.col("recon_error"), ctx.threshold)).drop("norm")
 
 
-def anomalous_uploads(ctx: ScoringContext, lines: DataFrame) -> DataFrame:
+def anomalous_uploads(ctx: ScoringContext, valid: DataFrame) -> DataFrame:
     """Flagged upload rows: ``file_name, line_no``, the log columns as read, ``recon_error``."""
-    scored = score_uploads(ctx, UploadBatch(lines).valid)
-    return scored.where(F.col("is_anomaly")).select("file_name", "line_no", *LOG_COLUMNS, "recon_error")
+    scored = score_uploads(ctx, valid)
+    return scored.where(F.col("is_anomaly")).select(*ANOMALY_COLUMNS)
+
+
+def run_upload_scoring(ctx: ScoringContext, lines: DataFrame, output: str, history: DataFrame | None = None) -> str:
+    """Score the upload files that ``output`` has no record of, append what is found, and return the run's id.
+
+    Anomalies, quarantined lines and the names of all scored files are written
+    first; one commit row then makes them count, all together. A run that
+    fails before it leaves nothing that readers see, and its files are scored
+    again. With ``history`` (anomalies known from elsewhere), rows equal to a
+    known one, or to an earlier new one, are not appended.
+    """
+    log = ScoringLog(ctx.spark, output)
+    pending = lines.join(log.files().select("file_name"), "file_name", "left_anti")
+    batch = UploadBatch(pending)
+    batch.parsed.persist()
+    try:
+        found = anomalous_uploads(ctx, batch.valid)
+        if history is not None:
+            known = history.select(*LOG_COLUMNS).unionAll(log.anomalies().select(*LOG_COLUMNS))
+            found = merge_new_anomalies(found, known)
+        return log.append(found, batch.quarantined, pending.select("file_name").distinct())
+    finally:
+        batch.parsed.unpersist()
+
+
+def _appended(ctx: ScoringContext, lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The anomalies that a run over ``lines`` appends to a new output in the shared folder."""
+    output = f"{checkpoint_dir(ctx.spark)}/upload-scoring-{uuid.uuid4().hex}"
+    run_upload_scoring(ctx, lines, output, history)
+    return ScoringLog(ctx.spark, output).anomalies().select(*ANOMALY_COLUMNS)
 
 
 def score_upload_folder_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every upload row the active model flags, re-uploads counted again."""
-    ctx = ScoringContext(spark, root)
-    return anomalous_uploads(ctx, upload_lines(spark, root))
+    """Every upload row the active model flags, re-uploads counted again, as appended to the output."""
+    return _appended(ScoringContext(spark, root), upload_lines(spark, root))
 
 
 def score_path_request_job(spark: SparkSession, root: str, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
-    """Flagged rows of the upload files whose name starts with ``prefix``.
+    """Flagged rows of the upload files whose name starts with ``prefix``, as appended to the output.
 
     A request without a prefix is rejected before anything is read. The
     prefix filter reaches the Parquet scan.
     """
     if prefix is None or not isinstance(prefix, str):
         raise ValueError("a scoring request needs a path prefix")
-    ctx = ScoringContext(spark, root)
-    return anomalous_uploads(ctx, upload_lines(spark, root, prefix))
+    return _appended(ScoringContext(spark, root), upload_lines(spark, root, prefix))
 
 
-def handle_score_request(spark: SparkSession, root: str, request: dict) -> dict:
-    """Answer a scoring request ``{"filePath": prefix}``.
+def handle_score_request(spark: SparkSession, root: str, request: dict, output: str) -> dict:
+    """Answer a scoring request ``{"filePath": prefix}`` by appending to ``output``.
 
-    Replies ``{"status": "success", "anomalies": n}`` or
-    ``{"status": "error", "message": ...}``; a request without a path is
-    rejected before any data is read.
+    Replies ``{"status": "success", "anomalies": n}``, with the number of rows
+    appended, or ``{"status": "error", "message": ...}``; a request without a
+    path is rejected before any data is read.
     """
     prefix = request.get("filePath") if isinstance(request, dict) else None
-    if not prefix:
+    if not prefix or not isinstance(prefix, str):
         return {"status": "error", "message": "filePath is required"}
     try:
-        n = score_path_request_job(spark, root, prefix).count()
+        run_id = run_upload_scoring(ScoringContext(spark, root), upload_lines(spark, root, prefix), output)
+        n = ScoringLog(spark, output).anomalies().where(F.col("run_id") == run_id).count()
     except Exception as exc:  # reported to the caller rather than raised
         return {"status": "error", "message": str(exc)}
-    return {"status": "success", "anomalies": int(n)}
+    return {"status": "success", "anomalies": n}
 
 
 def per_file_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Per upload file: rows loaded, rows scored and rows flagged."""
     ctx = ScoringContext(spark, root)
     lines = upload_lines(spark, root)
-    valid = UploadBatch(lines).valid
-    loaded = valid.groupBy("file_name").agg(F.count("*").alias("loaded"))
-    scored = score_uploads(ctx, valid).groupBy("file_name").agg(
-        F.count("*").alias("scored"), F.count(F.when(F.col("is_anomaly"), 1)).alias("anomalies")
-    )
-    files = lines.select("file_name").distinct()
-    return files.join(loaded, "file_name", "left").join(scored, "file_name", "left").select(
-        "file_name",
-        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-        F.coalesce("scored", F.lit(0)).cast("bigint").alias("scored"),
-        F.coalesce("anomalies", F.lit(0)).cast("bigint").alias("anomalies"),
+    rows = UploadBatch(lines).valid.withColumn("norm", normalize_message(F.col("message")))
+    error = F.col("recon_error")
+    counts = ctx.score_rows(rows).groupBy("file_name").agg(
+        F.count("*").alias("loaded"), F.count(error).alias("scored"), F.count_if(flag(error, ctx.threshold)).alias("anomalies")
     )
+    files = lines.select("file_name").distinct().join(counts, "file_name", "left")
+    return files.select("file_name", *(F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in ("loaded", "scored", "anomalies")))
 
 
 def upload_missing_vectors_job(spark: SparkSession, root: str) -> DataFrame:
@@ -237,20 +264,10 @@ def retire_committed_uploads_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restart_upload_scoring_job(spark: SparkSession, root: str) -> DataFrame:
-    """Flagged rows of the upload files not yet committed when scoring stopped."""
-    ctx = ScoringContext(spark, root)
+    """Flagged rows of the upload files not yet committed when scoring stopped, as appended to the output."""
     committed = read_table(spark, root, PROCESSED_FILES_TABLE).select("file_name")
     pending = upload_lines(spark, root).join(committed, "file_name", "left_anti")
-    return anomalous_uploads(ctx, pending)
-
-
-def commit_record(new_rows: DataFrame, committed: DataFrame) -> DataFrame:
-    """The committed-file rows a restart adds: each newly scored file, one new batch."""
-    next_batch = committed.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("b")).collect()[0].b
-    files = new_rows.select("file_name").distinct().join(committed.select("file_name"), "file_name", "left_anti")
-    return files.select(
-        "file_name", F.lit(int(next_batch)).cast("bigint").alias("batch_id"), F.current_timestamp().alias("committed_at")
-    )
+    return _appended(ScoringContext(spark, root), pending)
 
 
 def merge_new_anomalies(new_rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -264,14 +281,12 @@ def merge_new_anomalies(new_rows: DataFrame, history: DataFrame) -> DataFrame:
     first = new_rows.groupBy(*LOG_COLUMNS).agg(
         F.min(F.struct("file_name", "line_no", "recon_error")).alias("k")
     ).select(*LOG_COLUMNS, "k.file_name", "k.line_no", "k.recon_error")
-    seen = history.select(*LOG_COLUMNS).dropDuplicates()
+    seen = history.select(*LOG_COLUMNS)
     cond = [first[c].eqNullSafe(seen[c]) for c in LOG_COLUMNS]
     return first.join(seen, cond, "left_anti").select("file_name", "line_no", *LOG_COLUMNS, "recon_error")
 
 
 def merge_new_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
-    """Upload anomalies to append so that reruns and re-uploads add nothing twice."""
-    ctx = ScoringContext(spark, root)
-    new_rows = anomalous_uploads(ctx, upload_lines(spark, root))
+    """Upload anomalies appended so that reruns and re-uploads add nothing twice."""
     history = read_table(spark, root, ANOMALY_HISTORY_TABLE)
-    return merge_new_anomalies(new_rows, history)
+    return _appended(ScoringContext(spark, root), upload_lines(spark, root), history)

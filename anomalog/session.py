@@ -36,12 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder) and
     makes it the context's checkpoint folder so ``DataFrame.checkpoint`` works.
+    A local session without either gets a temporary folder.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.split("[")[0] == "local":
+        configured = tempfile.mkdtemp(prefix="anomalog-shared-")
     if not configured:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"

@@ -68,41 +68,49 @@ def distinct_log_records(logs: DataFrame, key: str = "log_id") -> DataFrame:
     return logs.dropDuplicates([key])
 
 
-def csv_log_schema(with_index: bool) -> StructType:
-    """Declared schema of a log CSV file, optionally with the unnamed index."""
-    fields = [StructField(name, f.dataType) for name, f in zip(CSV_HEADER, LOG_FIELDS.fields)]
-    if with_index:
-        fields = [StructField("_c0", IntegerType())] + fields
-    return StructType(fields)
-
-
-def read_log_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    with_index: bool = True,
-    infer_schema: bool = False,
-) -> DataFrame:
+# Fields read from a line; log files have the eight columns and an index.
+MOST_FIELDS = 32
+
+INFERRED_TYPES = ["int", "bigint", "double", "timestamp"]
+
+
+def read_log_csv(spark: SparkSession, path: str | list[str], infer_types: bool = False) -> DataFrame:
     """Read headered log CSV files (a file, a folder, or a list) as one table.
 
-    By default the schema is declared, which skips the extra inference pass;
-    ``infer_schema=True`` infers types instead. The unnamed index column is
-    dropped, the columns are renamed to the log table's names and each row
-    keeps the file it came from.
+    Every file's values are bound by its own header, so files with and without
+    the unnamed index column, or with columns in another order, can share a
+    folder. A column that a file lacks is null. Columns get the log table's
+    types, with null for a value that doesn't fit; with ``infer_types`` each
+    gets the narrowest type that holds all its values. ``source_file`` is the
+    file that a row came from.
     """
-    reader = (
-        spark.read.option("header", "true")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("multiLine", "false")
+    names = [f"f{i}" for i in range(MOST_FIELDS)]
+    rows = (
+        spark.read.schema(", ".join(f"{name} string" for name in names))
+        .options(header="false", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .csv(path)
+        .select(F.col("_metadata.file_path").alias("source_file"), F.array(*names).alias("fields"))
+    )
+    header_names = F.transform("fields", lambda name: F.replace(name, F.lit("\ufeff"), F.lit("")))
+    is_header = F.size(F.array_intersect(header_names, F.array(*map(F.lit, CSV_HEADER)))) > len(CSV_HEADER) // 2
+    headers = rows.where(is_header).groupBy("source_file").agg(F.min(header_names).alias("names"))
+    data = rows.where(~is_header).join(headers, "source_file")
+    values = data.select(
+        *(F.get("fields", (F.array_position("names", name) - 1).cast("int")).alias(column) for name, column in CSV_HEADER_TO_COLUMN.items()),
+        "source_file",
     )
-    if infer_schema:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(csv_log_schema(with_index))
-    df = reader.csv(path)
-    if "_c0" in df.columns:
-        df = df.drop("_c0")
-    renames = {h: c for h, c in CSV_HEADER_TO_COLUMN.items() if h in df.columns}
-    df = df.withColumnsRenamed(renames)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    types = inferred_types(values, LOG_COLUMNS) if infer_types else {f.name: f.dataType for f in LOG_FIELDS}
+    return values.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
+
+
+def inferred_types(values: DataFrame, columns: list[str]) -> dict[str, str]:
+    """The first of ``INFERRED_TYPES`` that every value of a text column fits, else ``string``."""
+    misfits = [
+        F.count_if(F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull()).alias(f"{name} {kind}")
+        for name in columns for kind in INFERRED_TYPES
+    ]
+    found = values.agg(*misfits, *(F.count(name).alias(name) for name in columns)).first()
+    return {
+        name: next((kind for kind in INFERRED_TYPES if found[name] and not found[f"{name} {kind}"]), "string")
+        for name in columns
+    }

@@ -129,6 +129,15 @@ def parse_timestamp_utc(ts: F.Column) -> F.Column:
     )
 
 
+def _computed_once(df: DataFrame, **columns: F.Column) -> DataFrame:
+    """``df`` with further columns, each evaluated once per row.
+
+    The optimiser copies a plain projection into every later expression and
+    filter that uses it; it does not do so across ``inline``.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def parse_upload_lines(lines: DataFrame, layouts: DataFrame | None = None,
                        broadcast_layouts: bool = False) -> DataFrame:
     """Every non-blank data line, parsed: ``file_name, line_no, line``, the eight
@@ -149,17 +158,15 @@ def parse_upload_lines(lines: DataFrame, layouts: DataFrame | None = None,
         right = F.broadcast(layouts) if broadcast_layouts else layouts
         joined = data.join(right, "file_name", "inner")
     unclosed, raw_fields = _split_fields(F.col("text"))
-    split = joined.select("*", unclosed.alias("unclosed"), raw_fields.alias("raw_fields")).drop("text")
+    split = _computed_once(joined, unclosed=unclosed, raw_fields=raw_fields)
     values = {
         col: F.when(
             F.col(f"pos_{col}") > 0, _field_value(F.try_element_at(F.col("raw_fields"), F.col(f"pos_{col}")))
         )
         for col in CSV_HEADER_TO_COLUMN.values()
     }
-    parsed = split.select(
-        "file_name", "line_no", "line", "unclosed",
-        (F.size("raw_fields") == F.col("n_fields")).alias("count_ok"),
-        *[v.alias(f"raw_{c}") for c, v in values.items()],
+    parsed = _computed_once(
+        split, count_ok=F.size("raw_fields") == F.col("n_fields"), **{f"raw_{c}": v for c, v in values.items()}
     )
     ts = parse_timestamp_utc(F.col("raw_event_time"))
     rid = F.col("raw_request_id")

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from anomalog.operators.history import dedupe_history, repeated_output_files
 from anomalog.plans.common import ScoringContext
-from anomalog.plans.upload_jobs import anomalous_uploads, merge_new_anomalies, upload_lines
+from anomalog.plans.upload_jobs import UploadBatch, anomalous_uploads, merge_new_anomalies, upload_lines
 from anomalog.sources.csv_io import read_csv, write_csv
 from anomalog.sources.logs import LOG_COLUMNS, LOG_FIELDS
 from anomalog.streaming.upload_stream import start_upload_scoring
@@ -60,7 +60,7 @@ def test_history_copies(spark):
 def test_merge_is_idempotent(spark):
     root = data_dir("sf0.001")
     ctx = ScoringContext(spark, root)
-    new_rows = anomalous_uploads(ctx, upload_lines(spark, root))
+    new_rows = anomalous_uploads(ctx, UploadBatch(upload_lines(spark, root)).valid)
     empty_history = new_rows.select(*LOG_COLUMNS).limit(0)
     first = merge_new_anomalies(new_rows, empty_history)
     again = merge_new_anomalies(new_rows, first.select(*LOG_COLUMNS))
@@ -85,7 +85,7 @@ def test_stream_scores_each_file_once(spark, tmp_path):
     schema = StructType([StructField("file_name", StringType()), StructField("line_no", IntegerType())]
                         + list(LOG_FIELDS.fields) + [StructField("recon_error", DoubleType())])
     got = sorted((r.file_name, r.line_no) for r in read_csv(spark, out, schema).collect())
-    want = sorted((r.file_name, r.line_no) for r in anomalous_uploads(ctx, upload_lines(spark, root)).collect())
+    want = sorted((r.file_name, r.line_no) for r in anomalous_uploads(ctx, UploadBatch(upload_lines(spark, root)).valid).collect())
     assert got == want
 
 
