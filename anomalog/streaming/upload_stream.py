@@ -33,7 +33,7 @@ def upload_lines_stream(spark: SparkSession, folder: str, name_relative_to: str
     ``clean_source`` (``archive`` or ``delete``) lets Spark retire files after
     their batch is committed; ``archive`` moves them to ``archive_dir``.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if clean_source:
@@ -91,8 +91,8 @@ def start_anomaly_counts(ctx: ScoringContext, folder: str, counts_dir: str, chec
                          interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
     """Running scored and anomaly counts per service, kept in checkpointed state.
 
-    Each micro-batch replaces ``counts_dir`` with the updated counts, so a
-    replayed batch writes the same table again.
+    Each micro-batch adds its updated counts to ``counts_dir`` as one file, so
+    readers never find a half-written table; see ``latest_counts``.
     """
     ctx.active_lookup.persist()
     lines = upload_lines_stream(ctx.spark, folder, name_relative_to)
@@ -101,7 +101,18 @@ def start_anomaly_counts(ctx: ScoringContext, folder: str, counts_dir: str, chec
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_dir)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(1).write.mode("append").parquet(counts_dir)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
+
+
+def latest_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """``service, scored, anomalies`` as of the last finished micro-batch.
+
+    A batch that was replayed after a failure wrote the same rows twice; they
+    count once.
+    """
+    counts = spark.read.parquet(counts_dir)
+    last = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where(F.col("batch_id") == last).drop("batch_id").distinct()
