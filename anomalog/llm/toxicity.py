@@ -32,21 +32,28 @@ FITTED_DOCUMENTS = 10_000
 OWN_ENTRIES, SHARED_WORDS = 64, 96
 
 # An entry is a word or how words begin. It follows at least so many different
-# words in toxic text, is so many times as frequent there, and is at least so
-# frequent as a share of the most frequent entry.
-LEAST_CONTEXTS, LEAST_RATIO, LEAST_SHARE = 4, 8.0, 0.1
-BEGINNING_LENGTHS = (4, 10)
-
-# Words compressed at a time, and the bytes that a hit saves at least: a match
-# of a whole entry does, shorter chance matches don't.
+# words in toxic text and is so many times as frequent there. Its own counts
+# must show that this isn't chance, by a likelihood ratio (G) that one entry in
+# about a million reaches without cause; how frequent other entries are, perhaps
+# of another language, plays no part.
+LEAST_CONTEXTS, LEAST_RATIO, LEAST_EVIDENCE = 4, 8.0, 24.0
+BEGINNING_LENGTHS = (2, 10)
+
+# Words compressed at a time, and the bytes that a hit saves at least. A match
+# of the shortest entry, LEAST_ENTRY bytes, with the separator before it saves 4
+# and now and then 3; windows without an entry nearly always save none.
 WINDOW_WORDS = 8
-STRONG_BYTES, WEAK_BYTES = 7, 6
+LEAST_MATCH, SAVED_BYTES = 7, 3
+LEAST_ENTRY = 4
 
 # A window with wording that ordinary text lacks weighs STRONG_WEIGHT. Of the
 # others, their number in each RATE_WINDOWS windows counts, up to MOST_WEAK.
 STRONG_WEIGHT, RATE_WINDOWS, MOST_WEAK = 6, 50, 7
 
-SEPARATOR = b"   "
+# Stands before every word. In dictionaries, END follows every word; no text has
+# it, so a match never takes the separator of the next word, nor joins the end of
+# an entry to it.
+SEPARATOR, END = b"   ", b"_"
 
 # Every window stands between these bytes. The first are in both dictionaries,
 # so that zstandard always finds a match and never stores a window raw; it
@@ -77,9 +84,14 @@ _LETTERS = _letters_only()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that only replaces matches.
+
+    With this strategy and a target length, zstandard doesn't entropy-code the
+    other bytes. Doing so would change lengths by more than a match saves.
+    """
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=13, hash_log=12, chain_log=12, search_log=4, min_match=6, target_length=16,
-        strategy=zstandard.STRATEGY_LAZY2, write_content_size=0, write_dict_id=0,
+        window_log=13, hash_log=13, chain_log=12, search_log=1, min_match=LEAST_MATCH, target_length=1,
+        strategy=zstandard.STRATEGY_FAST, write_content_size=0, write_dict_id=0,
     )
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
@@ -103,9 +115,9 @@ def weighted_hits(docs: DataFrame, dictionaries: tuple[bytes, bytes, bytes]) ->
             for i in range(0, len(words), WINDOW_WORDS):
                 window = SEPARATOR.join([ANCHOR, *words[i : i + WINDOW_WORDS], TAIL])
                 ordinary = len(by_ordinary(window))
-                if ordinary - len(by_strong(window)) >= STRONG_BYTES:
+                if ordinary - len(by_strong(window)) >= SAVED_BYTES:
                     strong += 1
-                elif ordinary - len(by_weak(window)) >= WEAK_BYTES:
+                elif ordinary - len(by_weak(window)) >= SAVED_BYTES:
                     weak += 1
             weak = min(MOST_WEAK, weak * RATE_WINDOWS * WINDOW_WORDS // max(1, len(words)))
             return min(STRONG_WEIGHT * strong + weak, MOST_HITS)
@@ -126,6 +138,10 @@ def _apart(entries: list[str], most: int) -> list[str]:
     return kept
 
 
+def _listed(words: list[str]) -> bytes:
+    return b"".join(SEPARATOR + word + END for word in spelled(" ".join(words)))
+
+
 def _dictionaries(labelled: DataFrame) -> tuple[bytes, bytes, bytes]:
     """Dictionary contents from rows of text and toxic.
 
@@ -142,19 +158,29 @@ def _dictionaries(labelled: DataFrame) -> tuple[bytes, bytes, bytes]:
 
     low, high = BEGINNING_LENGTHS
     lengths = F.sequence(F.lit(low), F.least(F.lit(high), F.length("word")))
-    starts = contexts.where(F.length("word") >= low).select("t", "o", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("entry"))
+    beginnings = F.filter(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n)), lambda b: F.octet_length(b) >= LEAST_ENTRY)
+    starts = contexts.where(F.octet_length("word") >= LEAST_ENTRY).where(F.length("word") >= low).select("t", "o", F.explode(beginnings).alias("entry"))
     sums = starts.groupBy("entry").agg(F.sum("t").alias("t"), F.sum("o").alias("o"))
     ratio = F.col("t") * (totals.o + 1) / ((F.col("o") + 0.5) * (totals.t + 1))
-    telling = sums.where((F.col("t") >= LEAST_CONTEXTS) & (ratio >= LEAST_RATIO)).orderBy(F.desc("t"), F.desc(F.length("entry")), "entry")
+    usual = (totals.t + 1) / (totals.t + totals.o + 2)
+    surprise = lambda n, share: F.col(n) * F.ln(F.greatest(n, F.lit(1)) / ((F.col("t") + F.col("o")) * share))
+    evidence = 2 * (surprise("t", usual) + surprise("o", 1 - usual))
+    telling = sums.where((F.col("t") >= LEAST_CONTEXTS) & (ratio >= LEAST_RATIO) & (evidence >= LEAST_EVIDENCE)).orderBy(F.desc("t"), F.desc(F.length("entry")), "entry")
     rows = telling.limit(OWN_ENTRIES * (high - low + 1)).collect()
-    own = _apart([r.entry for r in rows if r.t >= LEAST_SHARE * rows[0].t], OWN_ENTRIES)
-    in_ordinary = {r.entry for r in rows if r.o}
-    strong, weak = [e for e in own if e not in in_ordinary], [e for e in own if e in in_ordinary]
-    both = contexts.where(F.length("word") >= low).orderBy(F.desc(F.least("t", "o")), "word").limit(SHARED_WORDS).collect()
+    in_ordinary = {r.entry: r.o > 0 for r in rows}
+    # A match can cover just the beginning of an entry. The longest beginning that
+    # doesn't set the classes apart stands in every dictionary, and the entry has
+    # to save enough beyond it.
+    common = {e: next((e[:n] for n in range(len(e) - 1, 0, -1) if len(e[:n].encode()) >= LEAST_ENTRY and e[:n] not in in_ordinary), "") for e in in_ordinary}
+    own = _apart([e for e in in_ordinary if len(e.encode()) - len(common[e].encode()) >= SAVED_BYTES], OWN_ENTRIES)
+    weak = [e for e in own if any(in_ordinary.get(e[:n]) for n in range(len(common[e]) + 1, len(e) + 1))]
+    strong = [e for e in own if e not in weak]
+    commons = sorted({common[e] for e in own} - {""})
+    both = contexts.where(F.octet_length("word") >= LEAST_ENTRY).orderBy(F.desc(F.least("t", "o")), "word").limit(SHARED_WORDS).collect()
     shared = [r.word for r in both if not r.word.startswith(tuple(own))]
-    contents = [SEPARATOR.join([b"", *spelled(" ".join(entries)), b""]) for entries in ([], strong, weak)]
+    contents = [_listed(entries + [c for c in commons if not any(e.startswith(c) for e in entries)]) for entries in ([], strong, weak)]
     size = max(map(len, contents))
-    return tuple(c.rjust(size, b"_") + SEPARATOR.join([*spelled(" ".join(shared)), ANCHOR]) for c in contents)
+    return tuple(c.rjust(size, END) + _listed(shared) + ANCHOR for c in contents)
 
 
 def _rising_shares(counts: dict[int, tuple[int, int]]) -> tuple[float, ...]:

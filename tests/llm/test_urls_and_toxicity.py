@@ -64,6 +64,10 @@ def test_toxicity_on_held_out_documents(spark):
     # Many toxic labels stand on texts with little toxic wording.
     assert len(flagged) >= 0.5 * sum(r.toxic for r in rows)
     assert all(0 <= r.score <= 1 for r in rows)
+    languages = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables('sf0.1')}/documents.parquet").select("doc_id", "lang").collect()}
+    for language in ("de", "en", "es", "fr"):
+        toxic = [r.predicted for r in rows if r.toxic and languages[r.doc_id] == language]
+        assert sum(toxic) >= 0.8 * len(toxic), language
 
 
 def test_toxicity_of_odd_rows(spark):
