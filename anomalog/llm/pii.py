@@ -3,7 +3,9 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. The field
 finds what they miss. Its nodes are the words that hold a digit or an ``@``.
 Neighbours are linked, and so are words far apart that are equal or have the
-same digits; a link favours equal labels. Loopy message passing then settles
+same digits; a link favours equal labels. Each of these is linked to one that a
+pattern matches, if there is any, so distance and number of repetitions don't
+weaken the evidence. Loopy message passing then settles
 one labelling for the whole document, so a number that is a phone number in one
 place is one everywhere. Pattern matches are the evidence it starts from, and
 the examples it is trained on.
@@ -38,7 +40,10 @@ LEAST_PROBABILITY = 0.9
 AGREEMENT = 6.0
 
 FEATURES = 1 << 12
-ROUNDS = 8
+
+# Messages are passed until none changes by more than SETTLED. In a graph with
+# loops they may go back and forth for ever, so there is a last round.
+SETTLED, LAST_ROUND = 0.001, 1_000
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -97,7 +102,7 @@ class Nodes:
 
 def nodes_of(text: str, spans: list[Span]) -> Nodes:
     starts, ends, keys, features, labels, links = [], [], [], [], [], []
-    last_of: dict[str, int] = {}
+    mentions: dict[str, list[int]] = {}
     at = span = 0
     while clue := _CLUE.search(text, at):
         start = clue.start()
@@ -121,13 +126,14 @@ def nodes_of(text: str, spans: list[Span]) -> Nodes:
         labels.append(next((1 + k for s, k, e in spans[span : span + 4] if s < start + len(bare) and start < e), 0))
         if node and text[ends[-1] : start].strip(" ()") == "":
             links.append((node - 1, node, 0))
-        if key in last_of:
-            links.append((last_of[key], node, 1))
-        last_of[key] = node
+        mentions.setdefault(key, []).append(node)
         starts.append(start)
         ends.append(start + len(bare))
         keys.append(key)
         features.append([zlib.crc32(f.encode()) % FEATURES for f in own])
+    for same in mentions.values():
+        centre = next((node for node in same if labels[node]), same[0])
+        links += [(centre, node, 1) for node in same if node != centre]
     return Nodes(starts, ends, keys, np.array(features, dtype=np.int64).reshape(len(starts), 6), np.array(labels, dtype=np.int64), links)
 
 
@@ -139,7 +145,7 @@ class SkipChainField:
     pairs: np.ndarray
 
     def probabilities(self, nodes: Nodes) -> np.ndarray:
-        """Label probabilities of every node after ``ROUNDS`` of loopy message passing."""
+        """Label probabilities of every node after loopy message passing."""
         own = self.words[nodes.features].sum(axis=1)
         known = np.flatnonzero(nodes.labels)
         own[known] = -30.0
@@ -151,12 +157,15 @@ class SkipChainField:
         back = np.roll(np.arange(len(source)), -len(links))
         messages = np.zeros((len(source), own.shape[1]))
         belief = own
-        for _ in range(ROUNDS if len(links) else 0):
+        for _ in range(LAST_ROUND if len(links) else 0):
             sent = (belief[source] - messages[back])[:, :, None] + weights
             new = np.logaddexp.reduce(sent, axis=1)
-            messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+            change = 0.5 * (new - new.max(axis=1, keepdims=True) - messages)
+            messages = messages + change
             belief = own.copy()
             np.add.at(belief, target, messages)
+            if np.abs(change).max() <= SETTLED:
+                break
         belief = np.exp(belief - belief.max(axis=1, keepdims=True))
         return belief / belief.sum(axis=1, keepdims=True)
 
@@ -176,6 +185,12 @@ class SkipChainField:
         return found
 
 
+def _taught(nodes: Nodes) -> np.ndarray:
+    """Nodes whose labels can be learned from: not those that repeat a long number which a pattern matches elsewhere in the text."""
+    matched = {key for key, label in zip(nodes.keys, nodes.labels) if label and len(key) >= 5 and key.isdigit()}
+    return np.array([bool(label) or key not in matched for key, label in zip(nodes.keys, nodes.labels)], dtype=bool)
+
+
 def fit(docs: DataFrame, steps: int = 150) -> SkipChainField:
     """A field fitted on the pattern matches of a bounded sample of documents.
 
@@ -191,7 +206,9 @@ def fit(docs: DataFrame, steps: int = 150) -> SkipChainField:
     near, apart = np.ones((n_labels, n_labels)), AGREEMENT * np.eye(n_labels)
     if not parts:
         return SkipChainField(words, np.stack([np.zeros_like(near), apart]))
-    features, labels = np.concatenate([p.features for p in parts]), np.concatenate([p.labels for p in parts])
+    taught = [_taught(p) for p in parts]
+    features = np.concatenate([p.features[t] for p, t in zip(parts, taught)])
+    labels = np.concatenate([p.labels[t] for p, t in zip(parts, taught)])
     wanted = np.eye(n_labels)[labels]
     for _ in range(steps):
         scores = words[features].sum(axis=1)

@@ -50,10 +50,12 @@ def test_whole_tables(spark, name):
 def test_repeated_numbers_get_the_same_label(spark):
     calls = [f"please call +1 (97{i % 10}) 555-{1000 + i} before noon, room {i} is free" for i in range(300)]
     texts = [*calls, "call +1 (974) 555-3436 now\nor later " + "word " * 500 + "555-3436 again", "in 2020 we had 12 of 30", None, "", "9" * 100000, "@" * 5000]
+    texts.append("call +1 (974) 555-3436 now" + "\nor later 555-3436 again" * 20)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     field = pii.fit(docs)
     found = {r.doc_id: r.spans for r in pii.find_personal_data(docs, field).collect()}
     assert [texts[300][s.start : s.end] for s in found[300] if s.added] == ["555-3436"]
     assert {s.kind for s in found[300]} == {"phone"}
+    assert [texts[306][s.start : s.end] for s in found[306] if s.added] == ["555-3436"] * 20
     assert all(found[i] == [] for i in range(301, 306))
     assert pii.find_personal_data(docs.limit(0), pii.fit(docs.limit(0))).count() == 0
