@@ -110,6 +110,8 @@ def text_blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
         kind, closing = (token[3] or "").lower(), bool(token[2])
         if not kind:
             continue
+        if skipped and kind in BLOCKS:  # an inline element that was never closed ends here
+            skipped = 0
         if skipped:  # inside an inline element that is left out
             if kind == skipping:
                 skipped += -1 if closing else 1
@@ -132,7 +134,7 @@ def text_blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
                 inner = inner.parent
             inner = Element(kind, inner, inner.left_out or _is_furniture(kind, token[4]))
             elements.append(inner)
-        elif not closing and kind not in VOID and token[4] and _is_furniture(kind, token[4]):
+        elif not closing and kind not in VOID and token[4] and not token[4].endswith("/") and _is_furniture(kind, token[4]):
             skipped, skipping = 1, kind
     add(page[at:])
     end_block()

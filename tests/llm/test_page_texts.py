@@ -29,6 +29,12 @@ def test_the_article_alone_is_kept(box):
     assert main_text(AROUND % (box % inner)) == "\n".join(ARTICLE)
 
 
+def test_an_unclosed_inline_element_leaves_out_no_more_than_its_block():
+    assert main_text('<article><p>Find <i class="icon-search"/>it here</p><p>and there</p></article>') == "Find it here\nand there"
+    assert main_text('<article><p>One<span class="share">Share</p><p>two</p><div>three</div></article>') == "One\ntwo\nthree"
+    assert main_text('<article><p>One <span class="share">Share <span>this</span></span>two</p></article>') == "One two"
+
+
 def test_odd_pages(spark):
     pages = {
         None: "", "": "", "   ": "", "plain text,  no markup": "plain text, no markup", "<p>cut off at the ta<b": "cut off at the ta",
