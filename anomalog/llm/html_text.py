@@ -2,8 +2,9 @@
 
 Paragraphs earn points for length and commas and pass them to the elements
 around them, less with each step outwards. An element's points are discounted
-by the share of its text that is links. The best element is the article; its
-neighbours are kept if they score well too.
+by the share of its text that is links. An article or main element around the
+best one is the article. Without these, the best element may be just one section,
+so the text around it that isn't mostly links belongs to the article too.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ NEVER_FURNITURE = frozenset(("html", "body", "article", "main"))
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s=>/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
+# Share of links from which text beside the article isn't part of it.
+MOST_LINKED = 0.25
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDS_PARAGRAPH = BLOCKS - {"html", "body"}
 SAME_KIND_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
@@ -152,7 +156,12 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     best = max(elements, key=Element.score)
-    best = next((e for e in best.around() if e.kind in ("article", "main")), best)
+    marked = next((e for e in best.around() if e.kind in ("article", "main")), None)
+    if marked is None:
+        path = set(best.around())
+        linked = {e for e in elements if e.parent in path and e not in path and e is not best and e.linked > MOST_LINKED * e.size}
+        return "\n".join(text for element, text in blocks if best in element.around() or linked.isdisjoint(element.around()))
+    best = marked
 
     enough = max(10.0, 0.2 * best.score())
 
@@ -161,7 +170,7 @@ def main_text(page: str | None) -> str:
             return True
         if element.parent is not best.parent or best.parent is None:
             return False
-        few_links = element.linked <= 0.25 * element.size
+        few_links = element.linked <= MOST_LINKED * element.size
         return element.score() >= enough or few_links and (element.kind in ("h1", "h2") or element.kind == "p" and element.size > 80)
 
     return "\n".join(text for element, text in blocks if any(map(kept, element.around())))

@@ -35,6 +35,12 @@ def test_an_unclosed_inline_element_leaves_out_no_more_than_its_block():
     assert main_text('<article><p>One <span class="share">Share <span>this</span></span>two</p></article>') == "One two"
 
 
+def test_short_sections_beside_a_long_one_are_kept():
+    long = "".join(f"<p>{ARTICLE[1]}</p>" for _ in range(12))
+    page = AROUND % f"<div><div><div>{long}</div></div><div><div><h3>End</h3><p>A short closing section.</p></div></div><div><a href=x>More pages</a></div></div>"
+    assert main_text(page) == "\n".join([ARTICLE[1]] * 12 + ["End", "A short closing section."])
+
+
 def test_odd_pages(spark):
     pages = {
         None: "", "": "", "   ": "", "plain text,  no markup": "plain text, no markup", "<p>cut off at the ta<b": "cut off at the ta",
