@@ -36,7 +36,12 @@ FURNITURE = re.compile(
     r"side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|contentinfo|complementary|search|comments?|disqus|replies|respond|"
     r"related|recommended|shar(e|ing)|social|popup|modal|pagination|widget)(?![a-z])"
 )
-NEVER_FURNITURE = frozenset(("html", "body", "article", "main"))
+# Elements whose names say what they are about, not what they are for.
+HEADINGS_AND_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+NEVER_FURNITURE = HEADINGS_AND_PARAGRAPHS | {"html", "body", "article", "main"}
+
+# Elements that mark a named part of an article as furniture.
+CONTROLS = frozenset("form button select iframe".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s=>/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
@@ -56,10 +61,11 @@ TOKEN = re.compile(
 class Element:
     """An open or closed block element: its place in the tree, points and amounts of text."""
 
-    __slots__ = ("kind", "left_out", "linked", "parent", "points", "size")
+    __slots__ = ("kind", "left_out", "linked", "named", "parent", "points", "size")
 
     def __init__(self, kind: str, parent: Element | None, left_out: bool) -> None:
         self.kind, self.parent, self.left_out = kind, parent, left_out
+        self.named = False  # like furniture, but inside an article
         self.points = 0.0
         self.size = self.linked = 0
 
@@ -74,13 +80,29 @@ class Element:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
 
 
-def _is_furniture(kind: str, attributes: str) -> bool:
-    if kind in LEFT_OUT:
-        return True
+def _is_hidden(kind: str, attributes: str) -> bool:
+    return bool(attributes) and kind not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+
+
+def _is_named(kind: str, attributes: str) -> bool:
+    """Whether a class, id or role names the element like furniture."""
     if kind in NEVER_FURNITURE or not attributes:
         return False
-    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    return bool(FURNITURE.search(names) or HIDDEN.search(attributes))
+    return bool(FURNITURE.search(" ".join("".join(m) for m in NAMES.findall(attributes)).lower()))
+
+
+def _named_furniture(elements: list[Element]) -> set[Element]:
+    """Named parts of articles that are furniture by their make-up too: mostly links, with controls, or without headings and paragraphs."""
+    named = {e for e in elements if e.named}
+    if not named:
+        return named
+    prose, controls = set(), set()
+    for element in elements:
+        if element.kind in CONTROLS:
+            controls.update(named.intersection(element.around()))
+        elif element.kind in HEADINGS_AND_PARAGRAPHS and element.size:
+            prose.update(named.intersection(element.around()))
+    return {e for e in named if e.linked > MOST_LINKED * e.size or e in controls or e not in prose}
 
 
 def text_blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
@@ -136,12 +158,17 @@ def text_blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
             ended = SAME_KIND_ENDS.get(kind, set()) | ({"p"} if kind in ENDS_PARAGRAPH else set())
             while inner.kind in ended:
                 inner = inner.parent
-            inner = Element(kind, inner, inner.left_out or _is_furniture(kind, token[4]))
+            named = _is_named(kind, token[4])
+            in_article = named and any(e.kind in ("article", "main") for e in inner.around())
+            inner = Element(kind, inner, inner.left_out or kind in LEFT_OUT or _is_hidden(kind, token[4]) or named and not in_article)
+            inner.named = in_article
             elements.append(inner)
-        elif not closing and kind not in VOID and token[4] and not token[4].endswith("/") and _is_furniture(kind, token[4]):
+        elif not closing and kind not in VOID and token[4] and not token[4].endswith("/") and (_is_named(kind, token[4]) or _is_hidden(kind, token[4])):
             skipped, skipping = 1, kind
     add(page[at:])
     end_block()
+    if furniture := _named_furniture(elements):
+        blocks = [(element, text) for element, text in blocks if furniture.isdisjoint(element.around())]
     return blocks, elements
 
 

@@ -41,6 +41,12 @@ def test_short_sections_beside_a_long_one_are_kept():
     assert main_text(page) == "\n".join([ARTICLE[1]] * 12 + ["End", "A short closing section."])
 
 
+def test_names_alone_leave_out_no_part_of_an_article():
+    kept = '<h2 id="search">Search</h2><section id="related-work"><h3>Related work</h3><p>Others did this too.</p></section><p class="notice-period">A month.</p>'
+    left_out = '<div class="share">Share this</div><div class="related"><p><a href=x>Another page</a></p></div><div class="newsletter"><p>Subscribe</p><form>Go</form></div>'
+    assert main_text(f"<article>{kept}{left_out}</article>") == "Search\nRelated work\nOthers did this too.\nA month."
+
+
 def test_odd_pages(spark):
     pages = {
         None: "", "": "", "   ": "", "plain text,  no markup": "plain text, no markup", "<p>cut off at the ta<b": "cut off at the ta",
