@@ -146,8 +146,10 @@ def find_runs(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
             again = keys[1:] == keys[:-1]
             if quotient == 4:
                 # Longer contexts can only recur where this one does or was left out.
-                left_out = np.setdiff1d(at, own, assume_unique=True)
-                at = np.union1d(own[np.append(again, False) | np.append(False, again)], left_out)
+                recurs = np.zeros(len(own), dtype=bool)
+                recurs[:-1] |= again
+                recurs[1:] |= again
+                at = np.union1d(own[recurs], np.setdiff1d(at, own, assume_unique=True))
             first, second = own[:-1][again], own[1:][again]
             period = second - first
             fits = (period >= quotient * scale) & (period < (quotient + 1) * scale)

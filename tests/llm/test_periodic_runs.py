@@ -71,3 +71,9 @@ def test_long_periods_in_a_long_text():
     words = np.concatenate([rng.integers(0, 50, 999), np.tile(unit, 4)[:21_500], rng.integers(50, 99, 5000)]).astype(str)
     (runs,), _ = _search([" ".join(words).encode()])
     assert max(runs, key=lambda r: r["length"])["period"] == 7001
+
+
+def test_a_text_that_is_one_run():
+    runs, texts = _search([b"a b " * 40, b"c " * 60])
+    assert runs == [[{"start": 0, "length": 80, "period": 2}], [{"start": 0, "length": 60, "period": 1}]] and texts == [b"a b", b"c"]
+    assert _search([b"c " * 60]) == ([runs[1]], [b"c"])
