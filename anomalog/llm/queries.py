@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, decontamination, html_text, line_dedup, near_dedup, pii, quality_rules, secrets, toxicity, url_filter
+from anomalog.llm import bpe, decontamination, html_text, line_dedup, near_dedup, pii, quality_rules, secrets, toxicity, url_filter, word_bpe
 from anomalog.sources.tables import table_path
 
 
@@ -46,6 +46,22 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document by the table of token ranks and decode it again.
+
+    The rank file lies in the folder that the environment variable
+    TOKENIZER_DIR names. Digests take the place of ids and bytes.
+    """
+    ranks = word_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = word_bpe.encode_by_words(_table(spark, tables_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(word_bpe.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def line_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that at least three of them hold, as counts and a digest."""
     kept = line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
