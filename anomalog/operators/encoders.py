@@ -5,19 +5,14 @@
   the first 128 tokens each add a signed one-hot vector whose position and
   sign come from the MD5 of the token; the sum is divided by the number of
   tokens. It is pure Spark SQL. It captures token overlap, not meaning.
-* ``transformer``: a user-supplied tokenizer (``tokenizer.json``) and ONNX
-  export of a BERT-style encoder, run with ``tokenizers`` and ``onnxruntime``
-  in Arrow batches, mean-pooled over real (unpadded) tokens.
+* the transformer of ``text_encoder``, read from its tables.
 * precomputed vectors: any ``array<float>`` column, such as cached vectors.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, IntegerType, StructField, StructType
 
 from anomalog.functions.text import PY_SPACE_CHARS, WORD_CHAR
 
@@ -100,94 +95,3 @@ def embed_hashed(df: DataFrame, text_col: str, out: str = "vec", dim: int = HASH
     return with_tokens.withColumns(
         {"n_tokens": F.size("__tokens").cast("int"), out: hashed_embedding(F.col("__tokens"), dim)}
     ).drop("__tokens")
-
-
-_ENCODER_CACHE: dict = {}
-
-
-def _load_transformer(tokenizer_path: str, model_path: str):
-    key = (tokenizer_path, model_path)
-    if key not in _ENCODER_CACHE:
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(tokenizer_path)
-        session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        _ENCODER_CACHE[key] = (tok, session)
-    return _ENCODER_CACHE[key]
-
-
-def tokenize_batch(tokenizer, texts: list[str], max_length: int = MAX_TOKENS) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids and attention mask, truncated to ``max_length`` and padded to the batch's longest."""
-    tokenizer.enable_truncation(max_length)
-    tokenizer.enable_padding()
-    encs = tokenizer.encode_batch(texts)
-    ids = np.asarray([e.ids for e in encs], dtype=np.int64)
-    mask = np.asarray([e.attention_mask for e in encs], dtype=np.int64)
-    return ids, mask
-
-
-def pool_states(states: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """Mean of token states over real tokens: ``(batch, seq, dim)`` to ``(batch, dim)``."""
-    m = mask[:, :, None].astype(states.dtype)
-    return (states * m).sum(axis=1) / np.maximum(m.sum(axis=1), 1.0)
-
-
-def tokenize_texts(df: DataFrame, text_col: str, tokenizer_path: str, max_length: int = MAX_TOKENS,
-                   batch_rows: int = 32) -> DataFrame:
-    """Add ``input_ids`` and ``attention_mask`` from a user-supplied tokenizer file.
-
-    Rows are padded to the longest row of their batch of ``batch_rows``.
-    """
-    schema = StructType(df.schema.fields + [
-        StructField("input_ids", ArrayType(IntegerType())), StructField("attention_mask", ArrayType(IntegerType())),
-    ])
-
-    def run(batches):
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(tokenizer_path)
-        for batch in batches:
-            texts = batch.column(text_col).to_pylist()
-            ids_out, mask_out = [], []
-            for start in range(0, len(texts), batch_rows):
-                chunk = ["" if t is None else t for t in texts[start: start + batch_rows]]
-                ids, mask = tokenize_batch(tok, chunk, max_length)
-                ids_out.extend(ids.astype(np.int32).tolist())
-                mask_out.extend(mask.astype(np.int32).tolist())
-            cols = [batch.column(i) for i in range(batch.num_columns)]
-            cols += [pa.array(ids_out, pa.list_(pa.int32())), pa.array(mask_out, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(cols, names=batch.schema.names + ["input_ids", "attention_mask"])
-
-    return df.mapInArrow(run, schema)
-
-
-def embed_transformer(df: DataFrame, text_col: str, tokenizer_path: str, model_path: str,
-                      out: str = "vec", max_length: int = MAX_TOKENS, batch_rows: int = 32) -> DataFrame:
-    """Add a mean-pooled transformer embedding of ``text_col``.
-
-    The tokenizer and ONNX session load once per Python worker. Distinct
-    texts in a batch are embedded once. The model's first output must be the
-    last hidden states ``(batch, seq, dim)``.
-    """
-    schema = StructType(df.schema.fields + [StructField(out, ArrayType(FloatType()))])
-
-    def run(batches):
-        tok, session = _load_transformer(tokenizer_path, model_path)
-        input_names = [i.name for i in session.get_inputs()]
-        for batch in batches:
-            texts = ["" if t is None else t for t in batch.column(text_col).to_pylist()]
-            unique = list(dict.fromkeys(texts))
-            vectors = {}
-            for start in range(0, len(unique), batch_rows):
-                chunk = unique[start: start + batch_rows]
-                ids, mask = tokenize_batch(tok, chunk, max_length)
-                feeds = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-                states = session.run(None, {k: v for k, v in feeds.items() if k in input_names})[0]
-                for t, v in zip(chunk, pool_states(states, mask)):
-                    vectors[t] = v.astype(np.float32)
-            cols = [batch.column(i) for i in range(batch.num_columns)]
-            cols.append(pa.array([vectors[t].tolist() for t in texts], pa.list_(pa.float32())))
-            yield pa.RecordBatch.from_arrays(cols, names=batch.schema.names + [out])
-
-    return df.mapInArrow(run, schema)

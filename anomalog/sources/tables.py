@@ -13,6 +13,8 @@ ANOMALY_HISTORY_TABLE = "anomaly_history"
 MESSAGE_VECTORS_TABLE = "message_vectors"
 MODEL_REGISTRY_TABLE = "model_registry"
 MODEL_WEIGHTS_TABLE = "model_weights"
+ENCODER_VOCAB_TABLE = "encoder_vocab"
+ENCODER_WEIGHTS_TABLE = "encoder_weights"
 
 
 def table_path(root: str, name: str) -> str:
