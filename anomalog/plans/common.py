@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from anomalog.functions.text import normalize_message
 from anomalog.operators.scoring import fits_broadcast, scored_texts, with_text_scores
+from anomalog.operators.text_encoder import TextEncoder, load_encoder
 from anomalog.session import ship_package
 from anomalog.sources.logs import read_log_records
 from anomalog.sources.models import (
@@ -18,7 +19,7 @@ from anomalog.sources.models import (
     read_registry,
     read_weights,
 )
-from anomalog.sources.tables import MESSAGE_VECTORS_TABLE, read_table
+from anomalog.sources.tables import ENCODER_VOCAB_TABLE, ENCODER_WEIGHTS_TABLE, MESSAGE_VECTORS_TABLE, read_table
 
 
 class ScoringContext:
@@ -45,6 +46,12 @@ class ScoringContext:
     def vectors(self) -> DataFrame:
         return read_table(self.spark, self.root, MESSAGE_VECTORS_TABLE)
 
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        """The transformer that embeds texts without a cached vector."""
+        tables = (read_table(self.spark, self.root, name) for name in (ENCODER_VOCAB_TABLE, ENCODER_WEIGHTS_TABLE))
+        return load_encoder(*tables)
+
     @cached_property
     def models(self) -> dict[int, SavedModel]:
         return load_models(self.registry, self.weights)
