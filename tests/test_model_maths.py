@@ -109,8 +109,13 @@ def test_fit_learns_and_is_repeatable(spark):
     normal = reconstruction_errors(a.layers, np.asarray([r[1] for r in rows[:50]], dtype=float))
     odd = reconstruction_errors(a.layers, np.asarray([o / np.linalg.norm(o) for o in outliers]))
     assert odd.min() > np.percentile(normal, 90)
-    sharded = fit_autoencoder(df, "k", "vec", 16, 8, 4, epochs=5, lr=1e-2, seed=7, shards=3)
-    assert sharded.shards == 3 and sharded.history[-1].loss < sharded.history[0].loss
+    for shards in (1, 3, 32):
+        fit = fit_autoencoder(df, "k", "vec", 16, 8, 4, epochs=5, lr=1e-2, seed=7, shards=shards)
+        errors = reconstruction_errors(fit.layers, np.asarray([r[1] for r in rows] + [o / np.linalg.norm(o) for o in outliers], dtype=float))
+        assert fit.shards == shards and fit.history[-1].loss < fit.history[0].loss
+        assert errors[-3:].min() > errors[:-3].max()
+    further = fit_autoencoder(df, "k", "vec", 16, 8, 4, epochs=1, lr=1e-3, seed=7, start=a.layers)
+    assert further.history[0].loss < a.history[0].loss
     with pytest.raises(ValueError):
         fit_autoencoder(df.where("k < 0"), "k", "vec", 16, 8, 4)
 
