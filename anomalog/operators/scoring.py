@@ -147,16 +147,3 @@ def flag(recon_error: Column, threshold: float | Column) -> Column:
     """Strictly above the threshold; null and NaN errors never pass."""
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     return F.coalesce((recon_error > t) & ~F.isnan(recon_error), F.lit(False))
-
-
-def measured_small(df: DataFrame, text_cols: list[str], fixed_bytes: int,
-                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether ``df`` measures within ``max_bytes`` (one aggregation over it).
-
-    Each row counts the UTF-8 bytes of ``text_cols`` plus ``fixed_bytes``.
-    """
-    size = F.lit(fixed_bytes)
-    for c in text_cols:
-        size = size + F.coalesce(F.octet_length(c), F.lit(0))
-    total = df.select(F.sum(size).alias("b")).collect()[0].b or 0
-    return total <= max_bytes

@@ -8,20 +8,25 @@ where a report counts distinct rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from anomalog.functions.keys import split_bucket
+from anomalog.functions.keys import TRAIN_PERCENT, split_bucket
 from anomalog.operators.features import complete_rows, prepare_logs
 from anomalog.operators.scoring import flag
 from anomalog.operators.threshold import approx_percentile, exact_percentile, percentile_counts
 from anomalog.plans.common import ScoringContext
+from anomalog.plans.detection_outputs import Detection, save_detection
 from anomalog.plans.log_features import utc_hour
 from anomalog.sources.logs import LOG_COLUMNS, distinct_log_records
+from anomalog.sources.scratch import new_folder
 
 SWEEP_PERCENTILES = [0.5, 0.9, 0.95, 0.99]
 HISTOGRAM_BIN_WIDTH = 0.001
 HISTOGRAM_LAST_BIN = 20
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _scored_distinct(ctx: ScoringContext, columns: list[str]) -> DataFrame:
@@ -138,7 +143,7 @@ def level_service_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows, scored and flagged rows per cleaned level and service."""
     ctx = ScoringContext(spark, root)
     scored = _scored_distinct(ctx, ["log_level", "service"])
-    level = F.upper(F.trim(F.col("log_level")))
+    level = F.upper(F.btrim(F.col("log_level"), F.lit(WHITE_SPACE)))
     return scored.groupBy(level.alias("level"), "service").agg(
         F.count("*").alias("rows"),
         F.count("recon_error").alias("scored"),
@@ -228,16 +233,27 @@ def approx_p90_threshold_job(spark: SparkSession, root: str, p: float = 0.9) ->
     return spark.createDataFrame([(n, value)], "n long, threshold double")
 
 
-def calibrate_and_flag_holdout_job(spark: SparkSession, root: str, p: float = 0.9) -> DataFrame:
+def calibrate_and_flag_holdout(ctx: ScoringContext, output: str, p: float = 0.9) -> Detection:
+    """Set the active model's threshold at the exact percentile of training errors and flag held-out rows.
+
+    The training rows are read once for their scores alone, which repeat as
+    often as texts do; the held-out rows are then read with all columns. The
+    model with its new threshold and the anomalies are saved under ``output``.
+    """
+    rows = _calibration_rows(ctx)
+    try:
+        threshold, _ = exact_percentile(rows.where(F.col("bucket") < TRAIN_PERCENT), "recon_error", p)
+    except ValueError as none:
+        raise ValueError("no training rows to calibrate a threshold on") from none
+    held_out = rows.where((F.col("bucket") >= TRAIN_PERCENT) & flag(F.col("recon_error"), threshold))
+    anomalies = held_out.select("log_id", *LOG_COLUMNS, "time_val", "recon_error", F.lit(threshold).alias("threshold"))
+    settings = ctx.registry.where(F.col("model_id") == ctx.active_id).first().asDict() | {"percentile": p}
+    return save_detection(ctx.spark, output, replace(ctx.active, threshold=threshold), settings, anomalies)
+
+
+def calibrate_and_flag_holdout_job(spark: SparkSession, root: str) -> DataFrame:
     """Held-out rows above the exact 90th percentile of the training rows' errors."""
-    ctx = ScoringContext(spark, root)
-    rows = _calibration_rows(ctx).persist()
-    train = rows.where(F.col("bucket") < 70)
-    if train.limit(1).count() == 0:
-        raise ValueError("no training rows to calibrate a threshold on")
-    threshold, _ = exact_percentile(train, "recon_error", p)
-    held_out = rows.where((F.col("bucket") >= 70) & flag(F.col("recon_error"), threshold))
-    return held_out.select("log_id", *LOG_COLUMNS, "time_val", "recon_error", F.lit(threshold).alias("threshold"))
+    return calibrate_and_flag_holdout(ScoringContext(spark, root), new_folder(spark, "calibration")).anomalies
 
 
 def anomaly_csv_roundtrip_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:

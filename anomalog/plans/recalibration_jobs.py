@@ -16,7 +16,7 @@ from anomalog.functions.keys import TRAIN_PERCENT, split_bucket
 from anomalog.functions.text import normalize_message
 from anomalog.operators.features import complete_rows, prepare_logs, with_model_text
 from anomalog.operators.scoring import flag, score_vectors
-from anomalog.operators.text_encoder import embed, tokenize
+from anomalog.operators.text_encoder import ENCODER_NAME, embed, tokenize
 from anomalog.operators.threshold import grouped_percentiles
 from anomalog.plans.common import ScoringContext
 from anomalog.plans.upload_jobs import UploadBatch, upload_lines
@@ -27,7 +27,6 @@ from anomalog.sources.tables import MODEL_REGISTRY_TABLE, MODEL_WEIGHTS_TABLE
 
 # The column of the prepared rows that each text mode embeds.
 MODE_COLUMNS = {"message": "message", "composed": "text"}
-ENCODER_NAME = "word-piece-transformer"
 
 
 def _model_rows(ctx: ScoringContext) -> DataFrame:
