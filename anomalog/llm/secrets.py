@@ -35,7 +35,7 @@ CLASSES = {
 ALLOWED = (
     r"^[0-9_=+/-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
+    r"^/?([A-Za-z]++[/_-])++[A-Za-z]*+[0-9]{0,4}$",
 )
 
 
@@ -66,19 +66,23 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     weight = lambda n: F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(F.lit(0.0))
     times = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
-    def slide(state: Column, i: Column) -> Column:
-        # The window holds characters i - window .. i - 1 before the step.
-        leaving, entering = F.substring(text, i - window, F.lit(1)), F.substring(text, i, F.lit(1))
-        full = i > window
-        before = F.substring(text, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
+    def slide(state: Column, entering: Column) -> Column:
+        # Carrying the window along makes a step cost the same anywhere in the text.
+        before = state["window"]
+        full = F.length(before) == window
+        leaving = F.left(before, F.lit(1))
         n_out = F.when(full, times(before, leaving)).otherwise(0)
         n_in = times(before, entering) - F.when(full & (leaving == entering), 1).otherwise(0)
         total = state["total"] - weight(n_out) + weight(n_out - 1) - weight(n_in) + weight(n_in + 1)
-        least = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(total.alias("total"), least.alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float(window * 64)).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide)["least"]
+        after = F.concat(F.when(full, F.substring(before, 2, window)).otherwise(before), entering)
+        return F.struct(
+            after.alias("window"),
+            total.alias("total"),
+            F.when(F.length(before) >= window - 1, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+        )
+
+    start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(float(window * 64)).alias("least"))
+    least = F.aggregate(F.split(text, ""), start, slide)["least"]
     return F.lit(math.log2(window)) - least / window
 
 
