@@ -25,7 +25,10 @@ BLOCKS = frozenset(
 )
 
 # Elements whose text is never part of an article.
-LEFT_OUT = frozenset("head nav header footer aside form button select menu dialog iframe object canvas svg math video audio template noscript".split())
+LEFT_OUT = frozenset("head nav header footer aside form button select menu dialog iframe object template noscript".split())
+
+# Those that stand within a sentence, which goes on after them.
+LEFT_OUT_INLINE = frozenset("canvas svg math video audio".split())
 
 # Elements whose content is not markup.
 RAW = "script|style|textarea|title|xmp"
@@ -36,6 +39,11 @@ FURNITURE = re.compile(
     r"side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|contentinfo|complementary|search|comments?|disqus|replies|respond|"
     r"related|recommended|shar(e|ing)|social|popup|modal|pagination|widget)(?![a-z])"
 )
+# Names that mark reader comments, adverts and notices, also inside an article.
+NEVER_ARTICLE = re.compile(
+    r"(?<!\S)(comments?([-_](list|area|section|thread|form|box))?|disqus\w*|replies|ads?|advert\w*|adsense|ad[-_](slot|box|banner|unit)|sponsored|"
+    r"cookies?[-_](notice|banner|consent|bar|message)|gdpr|newsletter([-_]\w+)?|notices?)(?!\S)"
+)
 # Elements whose names say what they are about, not what they are for.
 HEADINGS_AND_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 NEVER_FURNITURE = HEADINGS_AND_PARAGRAPHS | {"html", "body", "article", "main"}
@@ -84,11 +92,11 @@ def _is_hidden(kind: str, attributes: str) -> bool:
     return bool(attributes) and kind not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
 
 
-def _is_named(kind: str, attributes: str) -> bool:
+def _is_named(kind: str, attributes: str, names: re.Pattern = FURNITURE) -> bool:
     """Whether a class, id or role names the element like furniture."""
     if kind in NEVER_FURNITURE or not attributes:
         return False
-    return bool(FURNITURE.search(" ".join("".join(m) for m in NAMES.findall(attributes)).lower()))
+    return bool(names.search(" ".join("".join(m) for m in NAMES.findall(attributes)).lower()))
 
 
 def _named_furniture(elements: list[Element]) -> set[Element]:
@@ -139,7 +147,7 @@ def text_blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
         if skipped and kind in BLOCKS:  # an inline element that was never closed ends here
             skipped = 0
         if skipped:  # inside an inline element that is left out
-            if kind == skipping:
+            if kind == skipping and not token[4].endswith("/"):
                 skipped += -1 if closing else 1
             continue
         if kind == "a":
@@ -159,11 +167,13 @@ def text_blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
             while inner.kind in ended:
                 inner = inner.parent
             named = _is_named(kind, token[4])
-            in_article = named and any(e.kind in ("article", "main") for e in inner.around())
+            in_article = named and not _is_named(kind, token[4], NEVER_ARTICLE) and any(e.kind in ("article", "main") for e in inner.around())
             inner = Element(kind, inner, inner.left_out or kind in LEFT_OUT or _is_hidden(kind, token[4]) or named and not in_article)
             inner.named = in_article
             elements.append(inner)
-        elif not closing and kind not in VOID and token[4] and not token[4].endswith("/") and (_is_named(kind, token[4]) or _is_hidden(kind, token[4])):
+        elif closing or kind in VOID or token[4].endswith("/"):
+            continue
+        elif kind in LEFT_OUT_INLINE or _is_named(kind, token[4]) or _is_hidden(kind, token[4]):
             skipped, skipping = 1, kind
     add(page[at:])
     end_block()

@@ -47,6 +47,18 @@ def test_names_alone_leave_out_no_part_of_an_article():
     assert main_text(f"<article>{kept}{left_out}</article>") == "Search\nRelated work\nOthers did this too.\nA month."
 
 
+def test_pictures_do_not_end_a_sentence():
+    assert main_text('<p>See <svg class="icon"/> the rest of this paragraph</p>') == "See the rest of this paragraph"
+    assert main_text("<p>If <math><mi>x</mi></math> grows, <svg><svg/><text>no</text></svg>so does y</p>") == "If grows, so does y"
+
+
+def test_comments_adverts_and_notices_are_no_part_of_an_article():
+    """Reader comments and adverts made up for the test."""
+    for name in ('class="comments"', 'id="comments"', 'class="box advert"', 'class="cookie-notice"', "class=notice"):
+        assert main_text(f"<article><p>The text.</p><div {name}><p>Some other words.</p></div><p>The end.</p></article>") == "The text.\nThe end."
+        assert main_text(f"<div><p>The text, on a page without an article.</p><div {name}><p>Some other words.</p></div></div>") == "The text, on a page without an article."
+
+
 def test_odd_pages(spark):
     pages = {
         None: "", "": "", "   ": "", "plain text,  no markup": "plain text, no markup", "<p>cut off at the ta<b": "cut off at the ta",
