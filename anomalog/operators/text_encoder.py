@@ -50,13 +50,16 @@ WORDS = regex.compile(r"[\p{Han}]|[!-/:-@\[-`{-~]|\p{P}|[^\s\p{P}\p{Han}!-/:-@\[
 CONTROL = regex.compile(r"[\p{Cc}\p{Cf}--[\t\n\r]]", regex.V1)
 
 # The normal distribution function at fine steps; GELU is x times it.
-_STEPS = np.linspace(-8.0, 8.0, 160_001)
-_BELOW = np.array([0.5 * math.erfc(-x / math.sqrt(2.0)) for x in _STEPS])
+_STEPS = 4000
+_BELOW = np.array([0.5 * math.erfc(-i / _STEPS / math.sqrt(2.0)) for i in range(-8 * _STEPS, 8 * _STEPS + 1)])
+_RISE = np.diff(_BELOW)
 
 
 def gelu(x: np.ndarray) -> np.ndarray:
-    """x times the share of the normal distribution below x, to about nine digits."""
-    return x * np.interp(x, _STEPS, _BELOW)
+    """x times the share of the normal distribution below x, to about eight digits."""
+    place = np.clip((x + 8.0) * _STEPS, 0, len(_RISE) - 1)
+    step = place.astype(np.int32)
+    return x * (_BELOW[step] + (place - step) * _RISE[step])
 
 
 def _normalised(x: np.ndarray, norm: dict[str, np.ndarray]) -> np.ndarray:

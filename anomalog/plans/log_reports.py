@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from anomalog.functions.keys import TRAIN_PERCENT, split_bucket
 from anomalog.operators.features import complete_rows, prepare_logs
+from anomalog.operators.history import incidents
 from anomalog.operators.scoring import flag
 from anomalog.operators.threshold import approx_percentile, exact_percentile, percentile_counts
 from anomalog.plans.common import ScoringContext
@@ -162,6 +163,12 @@ def request_trace_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def anomaly_incidents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of anomalies per service, at most half an hour between neighbours."""
+    ctx = ScoringContext(spark, root)
+    return incidents(_scored_distinct(ctx, ["service", "event_time", "request_id"]).where("is_anomaly"))
+
+
 def hot_user_anomalies_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` users with most flagged rows (map-side combined per user)."""
     ctx = ScoringContext(spark, root)

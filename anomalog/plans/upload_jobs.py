@@ -38,6 +38,7 @@ from anomalog.sources.uploads import (
 )
 
 DEFAULT_PREFIX = "uploads/"
+ARRIVAL_PATTERN = "-([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})-"
 
 
 @dataclass
@@ -77,6 +78,14 @@ def quarantine_bad_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return UploadBatch(upload_lines(spark, root)).quarantined
 
 
+def quarantine_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable lines per file and reason, with the arrival time in the file's name."""
+    found = quarantine_bad_lines_job(spark, root).groupBy("file_name", "reason").agg(F.count("*").alias("bad_lines"))
+    part = lambda i: F.try_to_number(F.regexp_extract("file_name", ARRIVAL_PATTERN, i), F.lit("9999")).cast("int")
+    arrived_at = F.try_make_timestamp(*(part(i) for i in range(1, 7)), F.lit("UTC"))
+    return found.select("file_name", "reason", arrived_at.alias("arrived_at"), "bad_lines")
+
+
 def upload_header_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Per file: index column, byte-order mark, CRLF endings, column order, data lines."""
     return header_report(upload_lines(spark, root))

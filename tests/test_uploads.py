@@ -1,6 +1,8 @@
 """Upload parsing agrees with a plain line-by-line reading of the files."""
 
 import datetime
+import re
+from collections import Counter
 
 from table_folders import data_dir
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from anomalog.plans.upload_jobs import UploadBatch, duplicate_upload_files_job, upload_lines
 from anomalog.sources.logs import CSV_HEADER_TO_COLUMN, LOG_COLUMNS
 from anomalog.sources.uploads import header_report, read_upload_files
-import re
+
 
 
 def reference_parse(lines):
@@ -159,3 +161,15 @@ def test_read_real_files(spark, tmp_path):
     assert UploadBatch(lines).valid.count() == 1
     missing = read_upload_files(spark, str(tmp_path / "nothing"))
     assert missing.count() == 0
+
+
+def test_quarantine_summary_adds_up(spark):
+    from anomalog.plans.upload_jobs import quarantine_bad_lines_job, quarantine_summary_job
+
+    root = data_dir("sf0.001")
+    lines = Counter((r.file_name, r.reason) for r in quarantine_bad_lines_job(spark, root).collect())
+    rows = quarantine_summary_job(spark, root).collect()
+    assert {(r.file_name, r.reason): r.bad_lines for r in rows} == lines
+    for r in rows:
+        arrival = re.search(r"-(\d{8}T\d{6})-", r.file_name)
+        assert r.arrived_at == (datetime.datetime.strptime(arrival[1], "%Y%m%dT%H%M%S") if arrival else None)
