@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -86,7 +87,25 @@ def merged(word: Column, ranks: Ranks) -> Column:
 
 
 def merged_bytes(word: bytes, ranks: Ranks) -> list[int]:
-    """Token ids of a word of any length."""
+    """Token ids of a word: a short one by looking through its pairs, a long one with a heap."""
+    return (_merged_short if len(word) <= COMMON_BYTES else _merged_long)(word, ranks)
+
+
+def _merged_short(word: bytes, ranks: Ranks) -> list[int]:
+    get, none = ranks.get, len(ranks) + 256
+    cuts = list(range(len(word) + 1))
+    pairs = [get(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (least := min(pairs)) < none:
+        i = pairs.index(least)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = get(word[cuts[i] : cuts[i + 2]], none)
+        if i:
+            pairs[i - 1] = get(word[cuts[i - 1] : cuts[i + 1]], none)
+    return [ranks[word[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def _merged_long(word: bytes, ranks: Ranks) -> list[int]:
     size = len(word)
     end = list(range(1, size + 1))  # of the token that starts here; 0 inside a token
     before = list(range(-1, size))  # start of the token before the one that starts here
@@ -112,16 +131,21 @@ def merged_bytes(word: bytes, ranks: Ranks) -> list[int]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """word, n: every distinct word of the texts and how often it occurs."""
+    """word, n: runs of letters, with the space before them, and how often they occur.
+
+    Only words that repeat within a group of texts are counted there: the
+    others are not common enough to be worth merging ahead.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = regex.compile(PATTERN).findall
+        letters = re.compile(r" ?[^\W\d_]+").findall
         for batch in batches:
             for part in slices(batch, "text", 4 * GROUP_BYTES):
                 words = Counter()
                 for text in part["text"].to_pylist():
-                    words.update(cut(text or ""))
-                yield pa.record_batch([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+                    words.update(letters(text or ""))
+                again = {word: n for word, n in words.items() if n > 1}
+                yield pa.record_batch([pa.array(again.keys(), pa.string()), pa.array(again.values(), pa.int64())], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

@@ -39,7 +39,7 @@ def test_no_rows(spark):
 def test_random_words_merge_like_the_library():
     rng = random.Random(3)
     for _ in range(3000):
-        word = "".join(rng.choice("etaoinshrlä") for _ in range(rng.randint(1, 40)))
+        word = "".join(rng.choice("etaoinshrlä") for _ in range(rng.randint(1, 90)))
         assert word_bpe.merged_bytes(word.encode(), RANKS) == LIBRARY.encode_ordinary(word)
 
 
