@@ -68,33 +68,45 @@ def distinct_log_records(logs: DataFrame, key: str = "log_id") -> DataFrame:
     return logs.dropDuplicates([key])
 
 
-# Fields read from a line; log files have the eight columns and an index.
-MOST_FIELDS = 32
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+BYTE_ORDER_MARK = "\ufeff"
 
 INFERRED_TYPES = ["int", "bigint", "double", "timestamp"]
 
 
+def _first_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """source_file and line, the first line with text of every file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"), F.replace("value", F.lit(BYTE_ORDER_MARK), F.lit("")).alias("line"),
+    )
+    return lines.where("start = 0 and trim(line) != ''").groupBy("source_file").agg(F.min_by("line", "place").alias("line"))
+
+
 def read_log_csv(spark: SparkSession, path: str | list[str], infer_types: bool = False) -> DataFrame:
     """Read headered log CSV files (a file, a folder, or a list) as one table.
 
-    Every file's values are bound by its own header, so files with and without
+    A file's first line is its header, however many columns it names. Every
+    file's values are bound by its own header, so files with and without
     the unnamed index column, or with columns in another order, can share a
-    folder. A column that a file lacks is null. Columns get the log table's
+    folder. A column that a file lacks is null, and lines that repeat the
+    header are no rows. Columns get the log table's
     types, with null for a value that doesn't fit; with ``infer_types`` each
     gets the narrowest type that holds all its values. ``source_file`` is the
     file that a row came from.
     """
-    names = [f"f{i}" for i in range(MOST_FIELDS)]
+    first_lines = _first_lines(spark, path)
+    most_fields = first_lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    names = [f"f{i}" for i in range(most_fields)]
+    schema = ", ".join(f"{name} string" for name in names)
+    header = F.from_csv("line", schema, CSV_OPTIONS)
+    headers = first_lines.select("source_file", header.alias("h")).select("source_file", F.array(*(f"h.{name}" for name in names)).alias("names"))
     rows = (
-        spark.read.schema(", ".join(f"{name} string" for name in names))
-        .options(header="false", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .csv(path)
+        spark.read.schema(schema).options(header="false", **CSV_OPTIONS).csv(path)
         .select(F.col("_metadata.file_path").alias("source_file"), F.array(*names).alias("fields"))
     )
-    header_names = F.transform("fields", lambda name: F.replace(name, F.lit("\ufeff"), F.lit("")))
-    is_header = F.size(F.array_intersect(header_names, F.array(*map(F.lit, CSV_HEADER)))) > len(CSV_HEADER) // 2
-    headers = rows.where(is_header).groupBy("source_file").agg(F.min(header_names).alias("names"))
-    data = rows.where(~is_header).join(headers, "source_file")
+    without_mark = F.transform("fields", lambda field: F.replace(field, F.lit(BYTE_ORDER_MARK), F.lit("")))
+    data = rows.join(headers, "source_file").where(~without_mark.eqNullSafe(F.col("names")))
     values = data.select(
         *(F.get("fields", (F.array_position("names", name) - 1).cast("int")).alias(column) for name, column in CSV_HEADER_TO_COLUMN.items()),
         "source_file",

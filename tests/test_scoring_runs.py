@@ -77,3 +77,11 @@ def test_csv_values_are_bound_by_each_files_header(spark, tmp_path):
     ]
     inferred = dict(read_log_csv(spark, str(tmp_path), infer_types=True).dtypes)
     assert inferred["event_time"] == "timestamp" and inferred["request_id"] == "string"
+
+
+def test_log_files_with_few_or_many_columns_lose_nothing(spark, tmp_path):
+    (tmp_path / "few.csv").write_text("Message,Service\nfirst,A\nsecond,B\n")
+    more = [f"extra{i}" for i in range(40)]
+    (tmp_path / "many.csv").write_text(",".join([*more, "Message"]) + "\n" + ",".join([*"x" * 40, "third"]) + "\n")
+    rows = read_log_csv(spark, str(tmp_path)).select("message", "service", "event_time").collect()
+    assert sorted(tuple(r) for r in rows) == [("first", "A", None), ("second", "B", None), ("third", None, None)]
