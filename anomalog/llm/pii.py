@@ -191,6 +191,26 @@ def _taught(nodes: Nodes) -> np.ndarray:
     return np.array([bool(label) or key not in matched for key, label in zip(nodes.keys, nodes.labels)], dtype=bool)
 
 
+def fitting_texts(docs: DataFrame, most: int = FITTED_DOCUMENTS) -> list[str]:
+    """The texts that can teach the field, the first ``most`` in the order of their id's hash.
+
+    Only documents with small hashes are searched and sorted, about four times
+    as many as needed in the whole table, however many partitions it has. Where
+    too few of them have digits or @, more hashes are taken in.
+    """
+    place = F.xxhash64("doc_id")
+    share = 4 * most / max(1, docs.count())
+    while True:
+        some = docs.select("doc_id", "text")
+        if share < 1:
+            some = some.where(place < F.lit(int(share * 2**64) - 2**63))
+        some = some.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= FITTED_CHARS))
+        texts = some.orderBy(place, "doc_id", "text").limit(most).toArrow()["text"].to_pylist()
+        if share >= 1 or len(texts) == most:
+            return texts
+        share *= 4
+
+
 def fit(docs: DataFrame, steps: int = 150) -> SkipChainField:
     """A field fitted on the pattern matches of a bounded sample of documents.
 
@@ -198,8 +218,7 @@ def fit(docs: DataFrame, steps: int = 150) -> SkipChainField:
     are the logarithm of how much more often two labels meet than by chance.
     Without any match the field adds nothing.
     """
-    some = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= FITTED_CHARS))
-    texts = some.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(FITTED_DOCUMENTS).toArrow()["text"].to_pylist()
+    texts = fitting_texts(docs)
     parts = [nodes_of(text, pattern_spans(text)) for text in texts]
     n_labels = 1 + len(KINDS)
     words = np.zeros((FEATURES, n_labels))

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from anomalog.llm import pii
 from anomalog.llm.queries import personal_data
@@ -59,3 +60,10 @@ def test_repeated_numbers_get_the_same_label(spark):
     assert [texts[306][s.start : s.end] for s in found[306] if s.added] == ["555-3436"] * 20
     assert all(found[i] == [] for i in range(301, 306))
     assert pii.find_personal_data(docs.limit(0), pii.fit(docs.limit(0))).count() == 0
+
+
+def test_fitting_texts_are_the_first_by_hash_however_rare_they_are(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "if(id % 97 = 0, concat('call ', id), 'no clue') as text").repartition(16)
+    wanted = docs.where("doc_id % 97 = 0").orderBy(F.xxhash64("doc_id")).limit(50).collect()
+    assert pii.fitting_texts(docs, 50) == [r.text for r in wanted]
+    assert len(pii.fitting_texts(docs, 1000)) == 207 and pii.fitting_texts(docs.limit(0)) == []
