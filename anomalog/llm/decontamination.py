@@ -22,7 +22,8 @@ from anomalog.llm.words import hashed_texts, mixed
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 8))
 
 # Matched words less substituted words that prove a leak: half of the item,
-# within these bounds.
+# within these bounds. An item with fewer words than the lower one has to match
+# completely.
 LEAST_SCORE, MOST_SCORE = 8, 12
 
 # Benchmark text sent to the executors at a time. A larger benchmark is
@@ -33,6 +34,11 @@ _FACTORS = np.random.default_rng(10).integers(0, 1 << 62, 8, dtype=np.uint64) *
 _FILTER_BITS = 22
 
 
+def least_score(n_words: int) -> int:
+    """The score that proves a leak of an item of ``n_words``."""
+    return min(n_words, MOST_SCORE, max(LEAST_SCORE, n_words // 2))
+
+
 def masked_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """One hash for each window of the mask's span, of its compared positions only."""
     count = max(0, len(words) - mask[-1])
@@ -83,7 +89,7 @@ class SeedIndex:
             gains = sums - np.minimum.accumulate(sums)
             end = int(np.argmax(gains))
             score = int(gains[end])
-            if score >= min(MOST_SCORE, max(LEAST_SCORE, len(own) // 2)) and score > best.get(item, (0,))[0]:
+            if score >= least_score(len(own)) and score > best.get(item, (0,))[0]:
                 begin = int(np.argmin(sums[: end + 1]))
                 best[item] = (score, low + begin, low + end)
         return best
@@ -103,8 +109,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, first_word and end_word (the overlap's word
     positions in the document, end exclusive) and score (matched less
-    substituted words). Null and empty texts match nothing, nor do items of
-    fewer than eight words, which prove no leak. Repeated documents and items
+    substituted words). Items of five to seven words are found where they stand
+    complete. Null and empty texts match nothing, nor do items of fewer than
+    five words, which ordinary text holds by chance. Repeated documents and items
     give repeated rows. Other columns of either table are ignored.
     """
     spark = docs.sparkSession
