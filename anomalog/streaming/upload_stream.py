@@ -52,7 +52,7 @@ def scored_upload_rows(ctx: ScoringContext, lines: DataFrame) -> DataFrame:
     return scored.withColumn("is_anomaly", flag(F.col("recon_error"), ctx.threshold))
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -70,7 +70,7 @@ def start_upload_scoring(ctx: ScoringContext, folder: str, output_dir: str, chec
         anomalies.writeStream.format("csv").options(**CSV_OPTIONS).outputMode("append")
         .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
     )
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def start_quarantine(spark: SparkSession, folder: str, output_dir: str, checkpoint_dir: str,
@@ -83,7 +83,7 @@ def start_quarantine(spark: SparkSession, folder: str, output_dir: str, checkpoi
         bad.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
     )
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def start_anomaly_counts(ctx: ScoringContext, folder: str, counts_dir: str, checkpoint_dir: str,
@@ -104,7 +104,7 @@ def start_anomaly_counts(ctx: ScoringContext, folder: str, counts_dir: str, chec
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(1).write.mode("append").parquet(counts_dir)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def latest_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
