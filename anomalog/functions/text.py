@@ -88,8 +88,10 @@ def parse_duration(c: Column) -> Column:
     One trailing ``ms`` (case-sensitive) is dropped and the rest is read as a
     Python float literal; null or unreadable text gives 0.0, ``nan`` gives NaN.
     The literal is validated before the cast because Spark's own cast accepts
-    forms Python rejects (``28d``, hexadecimal floats).
+    forms Python rejects (``28d``, hexadecimal floats). Plain whole numbers of
+    milliseconds, nearly all durations, skip these rules.
     """
+    plain = c.rlike(r"^[0-9]{1,9}ms\z")
     stripped = F.when(c.endswith("ms"), c.substr(F.lit(1), F.length(c) - F.lit(2))).otherwise(c)
     valid = stripped.rlike(PY_FLOAT_PATTERN)
     core = F.regexp_replace(stripped, "^" + PY_SPACE + "+|" + PY_SPACE + "+$", "")
@@ -104,7 +106,8 @@ def parse_duration(c: Column) -> Column:
         )
         .otherwise(core.try_cast("double"))
     )
-    return F.when(valid, F.coalesce(value, F.lit(0.0))).otherwise(F.lit(0.0)).cast("float")
+    general = F.when(valid, F.coalesce(value, F.lit(0.0))).otherwise(F.lit(0.0)).cast("float")
+    return F.when(plain, stripped.try_cast("double").cast("float")).otherwise(general)
 
 
 def with_python_float_text(df: DataFrame, src: str, out: str) -> DataFrame:

@@ -110,11 +110,7 @@ def _distinct_scores(ctx: ScoringContext) -> DataFrame:
 def threshold_sweep_job(spark: SparkSession, root: str, ps: list[float] | None = None) -> DataFrame:
     """For candidate percentiles: the exact cut over distinct scores and rows above it."""
     ctx = ScoringContext(spark, root)
-    scores = _distinct_scores(ctx).persist()
-    try:
-        return percentile_counts(scores, "recon_error", ps or SWEEP_PERCENTILES)
-    finally:
-        scores.unpersist()
+    return percentile_counts(_distinct_scores(ctx), "recon_error", ps or SWEEP_PERCENTILES)
 
 
 def error_histogram_job(spark: SparkSession, root: str, width: float = HISTOGRAM_BIN_WIDTH,

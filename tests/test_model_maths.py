@@ -15,7 +15,7 @@ from anomalog.operators.autoencoder import (
     unpack,
 )
 from anomalog.operators.scoring import score_vectors
-from anomalog.operators.threshold import approx_percentile, exact_percentile, exact_percentiles
+from anomalog.operators.threshold import approx_percentile, exact_percentile, exact_percentiles, percentile_counts
 from anomalog.operators.training import epoch_batches, fit_autoencoder
 from anomalog.sources.models import SavedModel, load_saved_model, save_model
 
@@ -162,3 +162,12 @@ def test_weight_rows_without_arrow_conversion(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
     assert len(rows) == 2 * (4 * 3 + 3 * 2) + 3 + 2 + 3 + 4 and {r.in_idx is None for r in rows if r.param == "bias"} == {True}
+
+
+def test_percentile_counts_equal_numpy(spark):
+    values = np.round(np.random.default_rng(8).normal(size=500), 1)
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "e double")
+    for r in percentile_counts(df, "e", [0.0, 0.35, 0.9, 1.0]).collect():
+        assert r.value == np.percentile(values, 100 * r.p) and r.above == (values > r.value).sum()
+    searched, n = exact_percentiles(df, "e", [0.35, 0.9], max_collected=10)
+    assert searched == [np.percentile(values, 35), np.percentile(values, 90)] and n == 500
