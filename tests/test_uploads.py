@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from anomalog.plans.upload_jobs import UploadBatch, duplicate_upload_files_job, upload_lines
 from anomalog.sources.logs import CSV_HEADER_TO_COLUMN, LOG_COLUMNS
-from anomalog.sources.uploads import header_report, read_upload_files
+from anomalog.sources.uploads import header_report, lines_of_files, read_upload_files
 
 
 
@@ -163,6 +163,15 @@ def test_read_real_files(spark, tmp_path):
     assert missing.count() == 0
 
 
+def test_a_file_is_read_once_not_for_every_line(spark):
+    """Only the part of the plan below the explode may look at whole files."""
+    files = spark.createDataFrame([("a", "Message,User\nm,u\n")], "path string, value string").repartition(1)
+    lines = lines_of_files(files)
+    assert [(r.line_no, r.line, r.n_fields, r.pos_message) for r in lines.collect()] == [(0, "Message,User", 2, 1), (1, "m,u", 2, 1)]
+    per_line, explode, per_file = lines._jdf.queryExecution().optimizedPlan().toString().partition("Generate posexplode")
+    assert explode and "split(" in per_file and "split(" not in per_line and "value#" not in per_line
+
+
 def test_quarantine_summary_adds_up(spark):
     from anomalog.plans.upload_jobs import quarantine_bad_lines_job, quarantine_summary_job
 
