@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from anomalog.operators import text_encoder
 from anomalog.operators.text_encoder import embed, gelu, load_encoder, tokenize
 from anomalog.sources.tables import ENCODER_VOCAB_TABLE, ENCODER_WEIGHTS_TABLE, read_table
 from table_folders import data_dir
@@ -85,6 +86,15 @@ def test_gelu():
     assert np.allclose(gelu(x), [y * 0.5 * math.erfc(-y / math.sqrt(2)) for y in x], atol=1e-8)
 
 
+def test_a_layer_works_on_one_small_matrix(encoder, monkeypatch):
+    """Many texts of one length are cut into matrices that fit the processor's cache."""
+    seen = []
+    monkeypatch.setattr(text_encoder, "gelu", lambda x: seen.append(x.shape) or gelu(x))
+    vectors = encoder.embed(["a b c"] * 20_000)
+    assert all(len(shape) == 2 and shape[0] * shape[1] <= 300_000 for shape in seen)
+    assert np.allclose(vectors, encoder.embed(["a b c"]))
+
+
 def test_gaps_are_refused(spark, encoder):
     folder = data_dir("sf0.001")
     vocabulary, weights = (read_table(spark, folder, name) for name in (ENCODER_VOCAB_TABLE, ENCODER_WEIGHTS_TABLE))
