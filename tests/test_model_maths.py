@@ -120,6 +120,20 @@ def test_fit_learns_and_is_repeatable(spark):
         fit_autoencoder(df.where("k < 0"), "k", "vec", 16, 8, 4)
 
 
+def test_rows_can_name_shared_vectors(spark, monkeypatch):
+    """Training is the same whether rows carry vectors or ids, few enough to share or not."""
+    rng = np.random.default_rng(3)
+    vectors = spark.createDataFrame([(9 - i, rng.normal(size=8).tolist()) for i in range(5)], "v long, vec array<double>")
+    rows = spark.range(300).selectExpr("id", "5 + id % 5 as v")
+    want = fit_autoencoder(rows.join(vectors, "v"), "id", "vec", 8, 6, 3, epochs=1, shards=3)
+    few = fit_autoencoder(rows, "id", "v", 8, 6, 3, epochs=1, shards=3, vectors=vectors)
+    monkeypatch.setattr("anomalog.operators.training.SHARED_VALUES", 32)
+    many = fit_autoencoder(rows, "id", "v", 8, 6, 3, epochs=1, shards=3, vectors=vectors)
+    for got in (few, many):
+        assert got.history[0].rows == 300
+        assert all(np.allclose(a, b) for x, y in zip(want.layers, got.layers) for a, b in zip(x, y))
+
+
 def test_epoch_batches_laws(spark):
     df = spark.createDataFrame([(i,) for i in range(1000)], "log_id long")
     got = epoch_batches(df, "log_id", epochs=3, batch_size=32, seed=42, rows_per_bucket=100).collect()
