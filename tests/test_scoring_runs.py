@@ -79,6 +79,15 @@ def test_csv_values_are_bound_by_each_files_header(spark, tmp_path):
     assert inferred["event_time"] == "timestamp" and inferred["request_id"] == "string"
 
 
+def test_inferred_types_come_from_the_pass_that_reads_the_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Message,Service,RequestID,User,TimeTaken\n1e3,-.5,3000000000,1.2.3,nan\n7,0x1p3,4,5,+inf\n")
+    read = read_log_csv(spark, str(tmp_path), infer_types=True)
+    assert [dict(read.dtypes)[c] for c in ("message", "service", "request_id", "user_name", "time_taken")] == [
+        "double", "double", "bigint", "string", "double"
+    ]
+    assert not any(str(tmp_path / "a.csv") in file for file in read.inputFiles())
+
+
 def test_log_files_with_few_or_many_columns_lose_nothing(spark, tmp_path):
     (tmp_path / "few.csv").write_text("Message,Service\nfirst,A\nsecond,B\n")
     more = [f"extra{i}" for i in range(40)]
