@@ -16,7 +16,7 @@ from anomalog.operators.autoencoder import (
 )
 from anomalog.operators.scoring import score_vectors
 from anomalog.operators.threshold import approx_percentile, exact_percentile, exact_percentiles, percentile_counts
-from anomalog.operators.training import epoch_batches, fit_autoencoder
+from anomalog.operators.training import _shared_vectors, epoch_batches, fit_autoencoder
 from anomalog.sources.models import SavedModel, load_saved_model, save_model
 
 
@@ -134,6 +134,21 @@ def test_rows_can_name_shared_vectors(spark, monkeypatch):
         assert all(np.allclose(a, b) for x, y in zip(want.layers, got.layers) for a, b in zip(x, y))
 
 
+def test_vectors_that_no_row_names_are_not_sent_with_the_rows(spark, monkeypatch):
+    vectors = spark.range(50).selectExpr("id as v", "array_repeat(double(id % 7), 4) as vec")
+    rows = spark.range(60).selectExpr("id", "id % 5 as v")
+    sent = []
+
+    def spy(*args):
+        sent.append(_shared_vectors(*args))
+        return sent[-1]
+
+    monkeypatch.setattr("anomalog.operators.training._shared_vectors", spy)
+    monkeypatch.setattr("anomalog.operators.training.SHARED_VALUES", 40)
+    fit_autoencoder(rows, "id", "v", 4, 3, 2, epochs=1, shards=2, vectors=vectors)
+    assert sent[0] is not None and len(sent[0].value[0]) == 5
+
+
 def test_epoch_batches_laws(spark):
     df = spark.createDataFrame([(i,) for i in range(1000)], "log_id long")
     got = epoch_batches(df, "log_id", epochs=3, batch_size=32, seed=42, rows_per_bucket=100).collect()
