@@ -5,11 +5,15 @@ those found in either. Such a pair has a token in common among the rarest two
 fifths of each text's tokens, so only texts that meet there are compared. Texts
 that meet are first compared with one of them; what this brings together is
 not compared again, so many variants of one message cost one comparison each.
+Long texts such as stack traces meet often without being alike. A sketch of
+each token set rules such pairs out, so that few pairs need their tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anomalog.operators.encoders import hashed_tokens
@@ -17,6 +21,8 @@ from anomalog.sources.scratch import stored
 
 # A pair is linked from SHARED / OF of its tokens in common.
 SHARED, OF = 3, 5
+# Numbers of 64 bits in the sketch of a token set.
+SKETCH_WORDS = 16
 
 
 def token_sets(texts: DataFrame) -> DataFrame:
@@ -30,12 +36,30 @@ def token_sets(texts: DataFrame) -> DataFrame:
 
 
 def rarest_tokens(sets: DataFrame) -> DataFrame:
-    """id, n (size of the set) and token, for as many of a set's rarest tokens as a linked set cannot all lack."""
+    """id, n (size of the set), sketch and token, for as many of a set's rarest tokens as a linked set cannot all lack.
+
+    Every token flips one bit of its set's sketch.
+    """
     each = sets.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     counts = each.groupBy("token").agg(F.count("*").alias("held_by"))
-    ranked = each.join(counts, "token").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("held_by", "token"))).alias("ranked"))
+    place = F.pmod(F.xxhash64("token"), F.lit(64 * SKETCH_WORDS)).cast("int")
+    each = each.join(counts, "token").withColumns({"word": F.floor(place / 64), "bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)})
+    ranked = each.groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("held_by", "token"))).alias("ranked"),
+        F.array(*(F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(0)) for i in range(SKETCH_WORDS))).alias("sketch"),
+    )
     kept = F.col("n") - F.ceil(F.col("n") * SHARED / OF) + 1
-    return ranked.select("id", "n", F.explode(F.slice("ranked", 1, kept.cast("int"))).alias("rare")).select("id", "n", "rare.token")
+    return ranked.select("id", "n", "sketch", F.explode(F.slice("ranked", 1, kept.cast("int"))).alias("rare")).select("id", "n", "sketch", "rare.token")
+
+
+def may_link(a: str, b: str) -> Column:
+    """Whether the sizes and sketches of two sets, columns that start with ``a`` and ``b``, leave room for a link.
+
+    Sketches differ in no more bits than there are tokens in only one of the sets.
+    """
+    sizes = OF * F.least(f"{a}n", f"{b}n") >= SHARED * F.greatest(f"{a}n", f"{b}n")
+    apart = reduce(Column.__add__, (F.bit_count(F.col(f"{a}sketch")[i].bitwiseXOR(F.col(f"{b}sketch")[i])) for i in range(SKETCH_WORDS)))
+    return sizes & ((OF + SHARED) * apart <= (OF - SHARED) * (F.col(f"{a}n") + F.col(f"{b}n")))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -75,19 +99,19 @@ def text_families(texts: DataFrame) -> DataFrame:
     keyed = stored(token_sets(texts.where("text is not null").select("text").distinct()), "family-texts")
     sets = keyed.where("id is not null").select("id", "tokens").dropDuplicates(["id"])
     rare = stored(rarest_tokens(sets), "family-tokens")
-    hubs = rare.groupBy("token").agg(F.min("id").alias("a"), F.count("*").alias("met")).where("met > 1")
-    links = stored(linked(rare.join(hubs, "token").where("a < id").select("a", F.col("id").alias("b")).distinct(), sets), "family-hub-links")
+    hubs = rare.groupBy("token").agg(F.min_by(F.struct("id", "n", "sketch"), "id").alias("a"), F.count("*").alias("met")).where("met > 1")
+    near_hub = rare.join(hubs, "token").where((F.col("a.id") < F.col("id")) & may_link("a.", ""))
+    links = stored(linked(near_hub.select(F.col("a.id").alias("a"), F.col("id").alias("b")).distinct(), sets), "family-hub-links")
 
     # Texts that share a rare token but did not come together yet. The largest
     # group under a token is compared with the others, never within itself.
-    placed = rare.join(connected(links), "id", "left").select("token", "id", "n", F.coalesce("root", "id").alias("root"))
+    placed = rare.join(connected(links), "id", "left").select("token", "id", "n", "sketch", F.coalesce("root", "id").alias("root"))
     groups = placed.groupBy("token", "root").agg(F.count("*").alias("members"))
     largest = groups.groupBy("token").agg(F.max_by("root", F.struct("members", "root")).alias("largest"), F.count("*").alias("groups"))
     placed = placed.join(largest.where("groups > 1"), "token").withColumn("in_largest", F.expr("root = largest"))
-    a, b = (placed.select("token", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "n", "root", "in_largest"))) for side in "ab")
+    a, b = (placed.select("token", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "n", "sketch", "root", "in_largest"))) for side in "ab")
     apart = (F.col("a_root") != F.col("b_root")) & (F.col("b_in_largest") | (F.col("a_root") < F.col("b_root")))
-    sizes = OF * F.least("a_n", "b_n") >= SHARED * F.greatest("a_n", "b_n")
-    met = a.where("not a_in_largest").join(b, "token").where(apart & sizes).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+    met = a.where("not a_in_largest").join(b, "token").where(apart & may_link("a_", "b_")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
 
     roots = connected(links.union(linked(met, sets)))
     group = F.coalesce("root", "id", F.concat(F.lit("text "), "text"))
@@ -108,8 +132,11 @@ def known_families(texts: DataFrame, families: DataFrame) -> DataFrame:
     of_set = known.groupBy("id").agg(F.min("family").alias("family"))
     sets = stored(known.select("id", "tokens").union(unseen.where("id is not null").select("id", "tokens")).dropDuplicates(["id"]), "family-sets")
     rare = stored(rarest_tokens(sets), "family-tokens")
-    a = rare.join(unseen.select("id").distinct(), "id").select("token", F.col("id").alias("a"))
-    b = rare.join(of_set.select("id"), "id").select("token", F.col("id").alias("b"))
-    near = linked(a.join(b, "token").select("a", "b").distinct(), sets).join(of_set.withColumnRenamed("id", "b"), "b")
+    a, b = (
+        rare.join(own, "id").select("token", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "n", "sketch")))
+        for side, own in (("a", unseen.select("id").distinct()), ("b", of_set.select("id")))
+    )
+    met = a.join(b, "token").where(may_link("a_", "b_")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+    near = linked(met, sets).join(of_set.withColumnRenamed("id", "b"), "b")
     near = near.groupBy(F.col("a").alias("id")).agg(F.min("family").alias("family"))
     return exact.where("family is not null").select("text", "family").union(unseen.join(near, "id", "left").select("text", "family"))

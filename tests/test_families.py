@@ -1,10 +1,12 @@
 """Families of anomalies against a comparison of all pairs."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from anomalog.functions.text import normalize_message
+from anomalog.operators import families as operator
 from anomalog.operators.families import known_families, text_families
 from anomalog.operators.history import dedupe_history
 from anomalog.plans.history_jobs import anomaly_families
@@ -36,6 +38,18 @@ def test_chains_copies_and_texts_without_tokens(spark):
     assert text_families(spark.createDataFrame([], "text string")).count() == 0
 
 
+def test_long_texts_that_only_meet_need_no_comparison(spark, monkeypatch):
+    # Made-up traces that share some of their rare tokens with every other; only the last two are alike.
+    draw = random.Random(5)
+    traces = [" ".join(draw.sample([f"f{i}" for i in range(400)], 60)) for _ in range(40)]
+    traces.append(traces[-1] + " and more")
+    compare, pairs = operator.linked, []
+    monkeypatch.setattr(operator, "linked", lambda met, sets: pairs.append(met.count()) or compare(met, sets))
+    got = {r.text: r.family for r in text_families(spark.createDataFrame([(t,) for t in traces], "text string")).collect()}
+    assert got == plain_families(traces) and len(set(got.values())) == 40
+    assert sum(pairs) == 1
+
+
 def test_families_of_past_anomalies(spark):
     history = spark.read.parquet(f"{data_dir('sf0.01')}/anomaly_history.parquet")
     output = new_folder(spark, "families")
