@@ -95,6 +95,13 @@ def test_a_layer_works_on_one_small_matrix(encoder, monkeypatch):
     assert np.allclose(vectors, encoder.embed(["a b c"]))
 
 
+def test_texts_are_computed_in_single_precision(encoder, monkeypatch):
+    """As their vectors are kept; no step falls back to double precision."""
+    seen = []
+    monkeypatch.setattr(text_encoder, "gelu", lambda x: seen.append(x.dtype) or gelu(x))
+    assert encoder.embed(["a b c", "timeout"]).dtype == np.float32 and set(seen) == {np.dtype(np.float32)}
+
+
 def test_gaps_are_refused(spark, encoder):
     folder = data_dir("sf0.001")
     vocabulary, weights = (read_table(spark, folder, name) for name in (ENCODER_VOCAB_TABLE, ENCODER_WEIGHTS_TABLE))
