@@ -1,6 +1,7 @@
 """The table-driven text encoder against plain versions of its steps."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -102,6 +103,21 @@ def test_texts_are_computed_in_single_precision(encoder, monkeypatch):
     assert encoder.embed(["a b c", "timeout"]).dtype == np.float32 and set(seen) == {np.dtype(np.float32)}
 
 
+def test_parts_between_spaces_are_cut_once(encoder):
+    encoder.known.clear()
+    words = ["service", "=", "servicel"] * 2 + ["step", "-", "2"]
+    ids = [encoder.ids["[CLS]"], *(i for word in words for i in encoder.word_ids(word)), encoder.ids["[SEP]"]]
+    assert encoder.token_ids("SERVICE=ServiceL\u2003service=servicel step-2\x0b") == ids
+    assert set(encoder.known) == {"service=servicel", "step-2"}
+    assert len(encoder.token_ids("=" * 1_000)) == len(encoder.known["=" * 1_000]) == 128
+
+
+def test_large_attention_scores_stay_finite(encoder):
+    layers = {n: {part: dict(params) for part, params in parts.items()} for n, parts in encoder.layers.items()}
+    layers[1]["query"] = {name: values * np.float32(1e4) for name, values in layers[1]["query"].items()}
+    assert np.isfinite(replace(encoder, layers=layers).embed(["a b c", "timeout"])).all()
+
+
 def test_gaps_are_refused(spark, encoder):
     folder = data_dir("sf0.001")
     vocabulary, weights = (read_table(spark, folder, name) for name in (ENCODER_VOCAB_TABLE, ENCODER_WEIGHTS_TABLE))
