@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from anomalog.plans.common import ScoringContext
 from anomalog.plans.upload_jobs import UploadBatch, anomalous_uploads, upload_lines
 from anomalog.streaming.incident_stream import changed_incidents, incident_changes, latest_incidents, sessions, start_incidents, with_open
+from anomalog.streaming.upload_stream import LISTING_TASKS_PER_CORE, start_quarantine
 from table_folders import data_dir
 
 GAP = datetime.timedelta(minutes=30)
@@ -74,3 +75,16 @@ def test_stream_equals_batch_after_restarts_and_late_files(spark, tmp_path):
     assert {r.batch_id for r in changes.collect()} == {0, 1}
     last = {(r.service, r.started_at): r.anomalies for r in changes.orderBy("batch_id").collect()}
     assert all(last[service, start] == n for service, start, _, n, *_ in want)
+
+
+def test_a_task_looks_up_many_files(spark, tmp_path):
+    most = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    (tmp_path / "uploads").mkdir()
+    for number in range(most + 40):
+        (tmp_path / "uploads" / f"{number}.csv").write_text("Timestamp,Message\nno time,text")
+    query = start_quarantine(spark, str(tmp_path / "uploads"), str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= most
+    assert spark.read.parquet(str(tmp_path / "out")).count() == most + 40
