@@ -10,6 +10,7 @@ from anomalog.plans.common import ScoringContext
 from anomalog.plans.upload_jobs import UploadBatch, anomalous_uploads, merge_new_anomalies, upload_lines
 from anomalog.sources.csv_io import read_csv, write_csv
 from anomalog.sources.logs import LOG_COLUMNS, LOG_FIELDS
+from anomalog.sources.scratch import stored
 from anomalog.streaming.upload_stream import start_upload_scoring
 
 SCHEMA = StructType([StructField("log_id", LongType())] + list(LOG_FIELDS.fields) + [StructField("recon_error", DoubleType())])
@@ -39,6 +40,20 @@ def test_csv_round_trip_keeps_everything(spark, tmp_path):
     assert read_csv(spark, out, SCHEMA).count() == 2 * df.count()
 
 
+def test_stored_rows_go_into_one_file_without_a_shuffle(spark, tmp_path):
+    for name, rows in (("some", odd_rows()), ("none", [])):
+        found = stored(spark.createDataFrame(rows, SCHEMA).repartition(3), "found")
+        spark.sparkContext.setJobGroup(f"one file of {name}", "")
+        write_csv(found, out := str(tmp_path / name), mode="overwrite", single_file=True)
+        spark.sparkContext.setJobGroup("after", "")
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(f"one file of {name}")]
+        assert [len(job.stageIds) for job in jobs] == [1]
+        (file,) = (tmp_path / name).glob("*.csv")
+        assert file.read_text(encoding="utf-8").startswith("log_id,")
+        assert sorted(map(tuple, read_csv(spark, out, SCHEMA).collect()), key=repr) == sorted(map(tuple, found.collect()), key=repr)
+
+
 def test_history_copies(spark):
     # Made-up anomaly output: file b repeats file a, file c holds a repeated row of its own.
     base = [(1, None, "m", 0.5, 7), (2, "x", "m", 0.6, 7)]
